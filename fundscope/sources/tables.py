@@ -4,8 +4,11 @@ Every table is read with its declared schema (never inferred) from
 ``{root}/{name}.parquet``.  The ``clean_*`` readers apply the repeat and
 revision rules that every job shares, so that all jobs agree on them:
 
-* repeated rows count once (a hash aggregate with map-side combine, so a
-  key repeated many times is collapsed before the shuffle);
+* repeated rows count once.  The tables promise that rows equal in their key
+  are whole copies, so ``distinct()`` (a hash aggregate with map-side
+  combine, collapsing a key repeated many times before the shuffle) gives
+  the same rows as de-duplicating on the key, without the sort-based
+  aggregate that ``dropDuplicates(subset)`` needs for string columns;
 * revised NAV rows resolve to the greatest non-null value per column;
 * codes and names of valuation sheets are trimmed.
 """
@@ -88,7 +91,7 @@ class Tables:
 
     # --- market and reference data -------------------------------------------------
     def securities(self) -> DataFrame:
-        return self.raw("securities").dropDuplicates(["code", "market"])
+        return self.raw("securities").distinct()
 
     def calendar(self, market: str = DEFAULT_MARKET) -> DataFrame:
         """Every calendar day of a market with its trading flag and the previous trading day.
@@ -110,11 +113,11 @@ class Tables:
         q = self.raw("daily_quotes")
         if feed is not None:
             q = q.where(F.col("feed") == feed)
-        return q.dropDuplicates(["code", "date", "feed"])
+        return q.distinct()
 
     def bond_quotes(self) -> DataFrame:
         """Bond quotes: feed ``cb``, or ``cs`` on dates where ``cb`` has no row for the code."""
-        q = self.raw("daily_quotes").where(F.col("feed").isin("cb", "cs")).dropDuplicates(["code", "date", "feed"])
+        q = self.raw("daily_quotes").where(F.col("feed").isin("cb", "cs")).distinct()
         # Rank the two feeds per (code, date) and keep the preferred one: one
         # aggregate instead of an anti join against a second scan.
         pick = F.min_by(F.struct(*[c for c in q.columns if c not in ("code", "date")]),
@@ -131,10 +134,10 @@ class Tables:
         return self.fund_nav().select("fund", "date", "net_assets").where(F.col("net_assets").isNotNull())
 
     def account_assets(self) -> DataFrame:
-        return self.raw("account_assets").dropDuplicates(["account", "date"])
+        return self.raw("account_assets").distinct()
 
     def positions(self) -> DataFrame:
-        return self.raw("account_positions").dropDuplicates(["account", "code", "date"])
+        return self.raw("account_positions").distinct()
 
     def holdings(self) -> DataFrame:
         return self.raw("fund_holdings").distinct()
@@ -142,7 +145,7 @@ class Tables:
     def valuation(self) -> DataFrame:
         """The valuation sheet with repeats once, codes and names trimmed, and a ``level`` column."""
         v = (self.raw("valuation_sheet")
-             .dropDuplicates(["fund", "date", "level1", "level2", "level3", "code"])
+             .distinct()
              .withColumn("code", trimmed("code"))
              .withColumn("name", trimmed("name")))
         level = (F.when(F.col("code").isNotNull(), F.lit("security"))
