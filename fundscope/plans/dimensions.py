@@ -134,3 +134,31 @@ def code_return(t: Tables) -> DataFrame:
 
 def first_non_null(*cols: Column) -> Column:
     return F.coalesce(*cols)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+SECURITY_RETURNS_SQL = """
+SELECT DISTINCT code, date, close / prev_close - 1 AS ret,
+       CASE WHEN close / prev_close > 0 THEN ln(close / prev_close) END AS log_ret
+FROM daily_quotes
+WHERE feed = 'exch' AND close IS NOT NULL AND prev_close IS NOT NULL AND prev_close <> 0
+"""
+
+INDUSTRY_DIMENSION_SQL = """
+WITH c AS (
+  SELECT code, standard, effective_date, trim(label) AS label, level_code,
+         row_number() OVER (PARTITION BY code, standard, effective_date ORDER BY updated_at DESC, trim(label)) AS rn
+  FROM security_classes WHERE standard IN ('sw', 'zjh', 'zz') AND cancel_date IS NULL),
+d AS (
+  SELECT code, standard, effective_date AS valid_from,
+         lead(effective_date) OVER (PARTITION BY code, standard ORDER BY effective_date) AS valid_to,
+         label, substr(level_code, 1, 2) AS level1
+  FROM c WHERE rn = 1),
+s AS (SELECT code, max(CASE WHEN market = 'HK' THEN 1 ELSE 0 END) AS hk
+      FROM (SELECT DISTINCT * FROM securities) WHERE category = 'stock' GROUP BY code),
+m AS (SELECT s.code, st.standard, s.hk FROM s CROSS JOIN (VALUES ('sw'), ('zjh'), ('zz')) st(standard)
+      WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.code = s.code AND d.standard = st.standard))
+SELECT * FROM d
+UNION ALL
+SELECT code, standard, NULL, NULL, CASE WHEN hk = 1 THEN 'unclassified_hk' ELSE 'unclassified' END, NULL FROM m
+"""

@@ -460,3 +460,46 @@ def trade_ledger_resume(spark: SparkSession, root: str, stop_date: str = "2021-0
         saved_lots = open_lots(t, Ledger(t, valid.where(F.col("date") <= d)), stop_date)
     lg = Ledger(t, valid.where(F.col("date") > d), saved_lots)
     return ledger_daily(t, lg).where(F.col("date") > d)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+VALID_TRADES_SQL = """
+SELECT DISTINCT * FROM trades
+WHERE price IS NOT NULL AND ((flag = '4001' AND volume < 0)
+   OR (flag IN ('4002', '4013', '4015', '4016', '4017') AND volume > 0) OR (flag = '4018' AND volume = 0))
+"""
+
+DIVIDEND_INCOME_SQL = f"""
+SELECT account, code, date, sum(price) AS dividend, count(*) AS rows
+FROM ({VALID_TRADES_SQL}) WHERE flag = '4018' GROUP BY account, code, date
+"""
+
+TRADE_TURNOVER_SQL = f"""
+SELECT account, code, date,
+       coalesce(sum(CASE WHEN flag IN ('4001', '4002') THEN abs(volume) * price END), 0)
+       + coalesce(sum(CASE WHEN flag = '4018' THEN price END), 0)
+       + coalesce(sum(CASE WHEN flag = '4015' AND price <> 0 THEN abs(volume) * price END), 0) AS turnover,
+       coalesce(sum(CASE WHEN flag = '4002' THEN abs(volume) * price END), 0) AS buy_value,
+       coalesce(sum(CASE WHEN flag = '4001' THEN abs(volume) * price END), 0) AS sell_value
+FROM ({VALID_TRADES_SQL}) GROUP BY account, code, date
+"""
+
+INTRADAY_ROUND_TRIPS_SQL = f"""
+WITH v AS ({VALID_TRADES_SQL}),
+r AS (
+  SELECT *, abs(volume) AS vol,
+         sum(CASE WHEN flag = '4002' THEN abs(volume) ELSE 0 END) OVER w AS cb,
+         sum(CASE WHEN flag = '4001' THEN abs(volume) ELSE 0 END) OVER w AS cs,
+         least(sum(CASE WHEN flag = '4002' THEN abs(volume) ELSE 0 END) OVER d,
+               sum(CASE WHEN flag = '4001' THEN abs(volume) ELSE 0 END) OVER d) AS m
+  FROM v WHERE flag IN ('4001', '4002')
+  WINDOW w AS (PARTITION BY account, code, date ORDER BY time, seq ROWS UNBOUNDED PRECEDING),
+         d AS (PARTITION BY account, code, date)),
+x AS (
+  SELECT *, greatest(0, least(vol, m - ((CASE WHEN flag = '4002' THEN cb ELSE cs END) - vol))) AS matched FROM r)
+SELECT account, code, date, max(m) AS matched_volume,
+       sum(CASE WHEN flag = '4001' THEN matched * price ELSE -matched * price END) AS intraday_profit,
+       sum(CASE WHEN flag = '4002' THEN vol - matched ELSE 0 END) AS residual_buy,
+       sum(CASE WHEN flag = '4001' THEN vol - matched ELSE 0 END) AS residual_sell
+FROM x GROUP BY account, code, date
+"""

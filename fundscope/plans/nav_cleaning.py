@@ -222,3 +222,59 @@ def rolling_timing_models(spark: SparkSession, root: str, rf: float = RF, window
     cols += [F.when(F.col("full") & mixed, c).alias(n) for c, n in zip(hm, ["hm_alpha", "hm_beta", "hm_gamma", "hm_r2"])]
     out = x.select("fund", "month", "full", *cols)
     return out.where("full").drop("full")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+RESOLVED_NAV_SQL = """
+SELECT fund, date, max(unit_nav) AS unit_nav, max(cum_nav) AS cum_nav, max(adjusted_nav) AS adjusted_nav,
+       max(net_assets) AS net_assets
+FROM fund_nav GROUP BY fund, date
+"""
+
+FUND_MONTHLY_RETURNS_SQL = f"""
+WITH n AS ({RESOLVED_NAV_SQL}),
+m AS (SELECT fund, date_trunc('month', date)::DATE AS month, max(date) AS month_end,
+             arg_max(adjusted_nav, date) AS value
+      FROM n WHERE adjusted_nav IS NOT NULL GROUP BY fund, date_trunc('month', date))
+SELECT fund, month, month_end, value,
+  CASE WHEN lag(month) OVER w = (month - INTERVAL 1 MONTH)::DATE AND lag(value) OVER w <> 0
+       THEN value / lag(value) OVER w - 1 END AS ret
+FROM m WINDOW w AS (PARTITION BY fund ORDER BY month)
+"""
+
+FREQUENCY_LABEL_SQL = f"""
+WITH n AS ({RESOLVED_NAV_SQL}),
+g AS (SELECT fund, date, lag(date, 5) OVER w AS l5, lag(date, 10) OVER w AS l10
+      FROM n WINDOW w AS (PARTITION BY fund ORDER BY date)),
+b AS (SELECT fund, date, l10, floor(date_diff('day', l10, l5) / 5.0) AS before,
+             floor(date_diff('day', l5, date) / 5.0) AS after FROM g)
+SELECT fund, date,
+  CASE WHEN l10 IS NULL THEN NULL
+       WHEN before <= 3.5 OR after <= 3.5 THEN 'd' WHEN before <= 7 OR after <= 7 THEN 'w'
+       WHEN before <= 31 OR after <= 31 THEN 'm' ELSE 'y' END AS label
+FROM b
+"""
+
+MAIN_FREQUENCY_SQL = f"""
+WITH l AS ({FREQUENCY_LABEL_SQL}),
+c AS (SELECT fund, count(*) AS rows, count(*) FILTER (WHERE label = 'y') AS y, count(*) FILTER (WHERE label = 'm') AS m,
+             count(*) FILTER (WHERE label = 'w') AS w, count(*) FILTER (WHERE label = 'd') AS d
+      FROM l GROUP BY fund)
+SELECT fund,
+  CASE WHEN (y + m) / rows >= 0.5 THEN 'm' WHEN w / rows >= 0.8 THEN 'w' WHEN d / rows >= 0.9 THEN 'd'
+       WHEN y + m > w THEN 'm' ELSE 'w' END AS frequency, rows, y, m, w, d
+FROM c WHERE rows >= 30
+"""
+
+THREE_SIGMA_CLIP_SQL = f"""
+WITH n AS ({RESOLVED_NAV_SQL}),
+r AS (SELECT fund, date, adjusted_nav / lag(adjusted_nav) OVER (PARTITION BY fund ORDER BY date) - 1 AS ret
+      FROM n WHERE adjusted_nav IS NOT NULL),
+s AS (SELECT *, avg(ret) OVER (PARTITION BY fund) AS mu, stddev_samp(ret) OVER (PARTITION BY fund) AS sd
+      FROM r WHERE ret IS NOT NULL)
+SELECT fund, date, ret,
+  CASE WHEN coalesce(ret < mu - 3 * sd OR ret > mu + 3 * sd, false) = false THEN ret
+       WHEN ret < mu - 3 * sd THEN mu - 3 * sd ELSE mu + 3 * sd END AS clean,
+  coalesce(ret < mu - 3 * sd OR ret > mu + 3 * sd, false) AS flagged
+FROM s
+"""

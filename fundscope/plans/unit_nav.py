@@ -204,3 +204,25 @@ def account_asset_scale(spark: SparkSession, root: str) -> DataFrame:
     return (a.select("account", "date", F.col("assets").alias("total_assets"), net.alias("net_assets"))
             .where(F.col("net_assets") > 0)
             .withColumn("leverage", F.col("total_assets") / F.col("net_assets")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+ASSET_SCALE_SQL = """
+WITH a AS (SELECT DISTINCT * FROM account_assets)
+SELECT account, date, assets AS total_assets,
+       ordinary_net + credit_net + option_net + product_value AS net_assets,
+       assets / (ordinary_net + credit_net + option_net + product_value) AS leverage
+FROM a WHERE ordinary_net + credit_net + option_net + product_value > 0
+"""
+
+FLOW_BLIND_NAV_SQL = """
+WITH a AS (SELECT DISTINCT account, date, assets FROM account_assets),
+n AS (SELECT account, date,
+             CASE WHEN first(assets ORDER BY date) OVER (PARTITION BY account) <> 0
+                  THEN assets / first(assets ORDER BY date) OVER (PARTITION BY account) END AS nav
+      FROM a)
+SELECT account, date, nav,
+       CASE WHEN lag(nav) OVER (PARTITION BY account ORDER BY date) <> 0
+            THEN nav / lag(nav) OVER (PARTITION BY account ORDER BY date) - 1 END AS ret
+FROM n
+"""

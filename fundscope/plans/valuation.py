@@ -425,3 +425,52 @@ def class_contribution(spark: SparkSession, root: str) -> DataFrame:
     return x.select("fund", "date", F.explode(F.array(*[
         F.struct(F.lit(k).alias("asset_class"), F.col(c).alias("value")) for k, c in cols])).alias("x")).select(
         "fund", "date", "x.asset_class", "x.value")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+SHEET_SQL = """
+SELECT fund, date, level1, level2, level3,
+       regexp_replace(code, '^[\\s　]+|[\\s　]+$', '', 'g') AS code,
+       regexp_replace(name, '^[\\s　]+|[\\s　]+$', '', 'g') AS name, price, weight, appreciation,
+       CASE WHEN code IS NOT NULL THEN 'security' WHEN level2 IS NULL THEN '1' WHEN level3 IS NULL THEN '2' END AS level
+FROM (SELECT DISTINCT * FROM valuation_sheet)
+"""
+
+ASSET_CLASS_WEIGHTS_SQL = f"""
+WITH v AS ({SHEET_SQL}),
+c AS (
+  SELECT fund, date, weight, appreciation,
+    CASE WHEN level = '1' AND level1 = '1102' THEN 'stock'
+         WHEN level = '2' AND level1 = '1203' AND level2 IN ('01','03','06','09','11','13','14','15','17','18','23','24') THEN 'stock'
+         WHEN level = '1' AND level1 = '1103' THEN 'bond'
+         WHEN level = '2' AND level1 = '1204' AND level2 = '10' THEN 'bond'
+         WHEN level = '1' AND level1 IN ('3102', '3201') THEN 'derivative'
+         WHEN level = '2' AND level1 = '1031' AND level2 IN ('13', '31', '32') THEN 'derivative'
+         WHEN level = '1' AND level1 = '1109' THEN 'wealth'
+         WHEN level = '2' AND level1 = '1204' AND level2 = '24' THEN 'wealth'
+         WHEN level = '1' AND level1 = '1105' THEN 'fund'
+         WHEN level = '2' AND level1 = '1203' AND level2 = '05' THEN 'fund' END AS asset_class
+  FROM v)
+SELECT fund, date, asset_class, sum(coalesce(weight, 0)) AS weight, sum(coalesce(appreciation, 0)) AS appreciation
+FROM c WHERE asset_class IS NOT NULL GROUP BY fund, date, asset_class
+"""
+
+FUND_SLEEVE_SQL = f"""
+WITH v AS ({SHEET_SQL}),
+mm AS (SELECT DISTINCT code FROM securities WHERE is_money_fund)
+SELECT fund, date,
+  sum(CASE WHEN (level = '1' AND level1 = '1105') OR (level = '2' AND level1 = '1203' AND level2 = '05')
+           THEN coalesce(weight, 0) ELSE 0 END)
+  - sum(CASE WHEN level = 'security' AND level1 = '1105' AND code IN (SELECT code FROM mm) THEN coalesce(weight, 0) ELSE 0 END)
+    AS fund_weight,
+  sum(CASE WHEN level = 'security' AND level1 = '1105' AND code IN (SELECT code FROM mm) THEN coalesce(weight, 0) ELSE 0 END)
+    AS money_weight
+FROM v GROUP BY fund, date
+HAVING max(CASE WHEN level1 = '1105' OR (level1 = '1203' AND level2 = '05') THEN 1 ELSE 0 END) = 1
+"""
+
+HEAVY_STOCK_HISTORY_SQL = f"""
+WITH v AS ({SHEET_SQL}),
+s AS (SELECT *, avg(weight) OVER (PARTITION BY fund, code) AS mw FROM v WHERE level = 'security' AND level1 = '1102')
+SELECT fund, code, date, price, weight FROM s WHERE mw > 0.05
+"""
