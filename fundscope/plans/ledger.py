@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from fundscope.functions.columns import div
 from fundscope.operators.cumulative import stream_segments, value_at
 from fundscope.operators.materialize import materialize
+from fundscope.sources.derived import stored
 from fundscope.sources.tables import Tables
 
 SELL, BUY, DIVIDEND = "4001", "4002", "4018"
@@ -117,8 +118,10 @@ def lots_as_trades(lots: DataFrame) -> DataFrame:
 class Ledger:
     """Lazy ledger frames over valid trades (and optional opening lots)."""
 
-    def __init__(self, t: Tables, valid: DataFrame, opening_lots: DataFrame | None = None):
+    def __init__(self, t: Tables, valid: DataFrame, opening_lots: DataFrame | None = None, shared: bool = False):
+        """``shared``: the ledger of the whole trades table, whose state is stored once and reused."""
         self.t = t
+        self.shared = shared
         trades = valid.select(*TRADE_COLUMNS)
         if opening_lots is not None:
             trades = trades.unionByName(lots_as_trades(opening_lots))
@@ -127,6 +130,11 @@ class Ledger:
         self._days = None
         self._streams = None
 
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        if self.shared:
+            return stored(self.t.spark, self.t.root, name, ["trades", "trading_days", "daily_quotes"], lambda: df)
+        return materialize(df)
+
     # --- stage A: trade rows with within-day matching ---------------------------------
     def rows(self) -> DataFrame:
         if self._rows is not None:
@@ -150,7 +158,7 @@ class Ledger:
                          .otherwise(0).cast("long"))
         x = x.withColumn("r1", F.col("r0") + F.col("resid"))
         x = x.withColumn("cost", F.when(f.isin("4015", "4017"), F.lit(0.0)).otherwise(F.col("price")))
-        self._rows = materialize(x)
+        self._rows = self._keep("ledger_rows", x)
         return self._rows
 
     # --- stage B + C: day rows with special pools ---------------------------------------
@@ -206,7 +214,7 @@ class Ledger:
             d = d.withColumn(f"take_{p}", F.col(f"cum_{p}") - F.col(f"cumprev_{p}")).withColumn(f"o_{p}", off)
             off = F.col(f"o_{p}") + F.col(f"take_{p}")
         d = d.withColumn("off", off).withColumn("os", F.col("S") - F.col("S_prev"))
-        self._days = materialize(d)
+        self._days = self._keep("ledger_days", d)
         return self._days
 
     # --- stage D: sell revenue per pool and the ordinary sell stream -------------------------
@@ -272,7 +280,7 @@ class Ledger:
               .withColumn("open_dn", F.col("vdi") - F.col("at_dn"))
               .withColumn("prev_units", F.col("tp") - F.col("q"))
               .withColumn("prev_cost", F.col("vcp") - F.col("at_px")))
-        self._streams = materialize(lg)
+        self._streams = self._keep("ledger_streams", lg)
         return self._streams
 
     def day_state(self) -> DataFrame:
@@ -368,7 +376,7 @@ def ledger_daily(t: Tables, ledger: Ledger) -> DataFrame:
 
 def _ledger(spark: SparkSession, root: str) -> tuple[Tables, Ledger]:
     t = Tables(spark, root)
-    return t, Ledger(t, valid_trades(t.trades()))
+    return t, Ledger(t, valid_trades(t.trades()), shared=True)
 
 
 def trade_ledger_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundscope.functions.columns import div, is_finite
+from fundscope.sources.derived import stored
 from fundscope.sources.tables import Tables
 
 NAV_SCHEMA = T.StructType([
@@ -111,6 +112,9 @@ def unit_nav_frame(t: Tables, assets: DataFrame | None = None, seeds: DataFrame
     saved state (account, date, nav, shares); each seed acts as the kept row on
     its date and is not part of the output.
     """
+    if assets is None and seeds is None:
+        return stored(t.spark, t.root, "unit_nav", ["account_assets", "trading_days"],
+                      lambda: unit_nav_frame(t, t.account_assets()))
     if assets is None:
         assets = t.account_assets()
     cal = t.calendar().select("date", "prev_trading_day")
