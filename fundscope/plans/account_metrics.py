@@ -197,7 +197,9 @@ def _timeline(t: Tables, end: str | None = None) -> DataFrame:
         bounds = bounds.withColumn("e", F.least(F.col("last"), F.to_date(F.lit(end))))
     else:
         bounds = bounds.withColumn("e", F.col("last"))
-    days = bounds.select("account", "s0", "e", F.explode(F.sequence("s0", "e")).alias("date"))
+    # sequence() counts backwards when start > stop; an account opened after the end date has no days.
+    span = F.when(F.col("s0") <= F.col("e"), F.sequence("s0", "e")).otherwise(F.array().cast("array<date>"))
+    days = bounds.select("account", "s0", "e", F.explode(span).alias("date"))
     bench = benchmark_daily(t).select("date", "b")
     x = days.join(nav, ["account", "date"], "left").join(bench, "date", "left")
     return x
@@ -297,7 +299,8 @@ def account_period_stats(spark: SparkSession, root: str, freq: str = "month") ->
         "period", F.col("ret").alias("bench_ret"), F.col("vol").alias("bench_vol"), F.col("mdd").alias("bench_mdd"))
     return acc.join(bs, "period", "left").select(
         "account", "period", "ret", "vol", F.greatest(F.col("mdd"), F.lit(0.0)).alias("mdd"),
-        "bench_ret", "bench_vol", F.greatest(F.col("bench_mdd"), F.lit(0.0)).alias("bench_mdd"))
+        "bench_ret", "bench_vol",
+        F.when(F.col("bench_mdd").isNotNull(), F.greatest(F.col("bench_mdd"), F.lit(0.0))).alias("bench_mdd"))
 
 
 def _trunc(c: Column) -> Column:

@@ -239,7 +239,7 @@ class Ledger:
                                                      _dnum().alias("dn"))
                 for p, fl, _ in LOT_POOLS]
         allseg = reduce(DataFrame.unionByName, [buys, sells, *lots])
-        return stream_segments(allseg, K + ["stream"], ["date", "time", "seq"], "len", ["px", "dn"])
+        return stream_segments(allseg, K + ["stream"], "len", ["px", "dn"])
 
     def streams(self) -> DataFrame:
         """Per (account, code, stream, trade day): units taken ``q``, totals, and open units/value at day end."""
@@ -272,7 +272,7 @@ class Ledger:
         lg = lg.withColumn("vci", F.sum("vc_day").over(run)).withColumn("vdi", F.sum("vd_day").over(run))
         lg = lg.withColumn("vcp", F.when(F.col("stream").startswith("ordinary"), F.col("vci"))
                            .otherwise(F.col("vci") - F.col("vc_day")))
-        lg = value_at(self._segments(), lg, K + ["stream"], "q", ["px", "dn"])
+        lg = value_at(self._segments(), lg, K + ["stream"], "q", ["px", "dn"], K + ["stream", "date"])
         lg = lg.withColumn("dq", F.col("q") - F.coalesce(F.lag("q").over(w), F.lit(0)))
         lg = lg.withColumn("dv", F.col("at_px") - F.coalesce(F.lag("at_px").over(w), F.lit(0.0)))
         lg = (lg.withColumn("open_units", F.col("ti") - F.col("q"))

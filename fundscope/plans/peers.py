@@ -181,6 +181,7 @@ def account_return_labels(spark: SparkSession, root: str, as_of: str = "2023-12-
     w = Window.partitionBy("horizon", "metric").orderBy(
         F.col("value").isNull(), _order(F.col("metric"), F.col("value")), F.col("account"))
     rank = F.when(F.col("value").isNull(), total).otherwise(F.row_number().over(w))
-    val = F.least(F.round("value", 4), F.lit(100.0))
+    # least() skips nulls, so a null value must stay null explicitly.
+    val = F.when(F.col("value").isNotNull(), F.least(F.round("value", 4), F.lit(100.0)))
     return v.select("account", "horizon", "metric", val.alias("value"), rank.cast("int").alias("rank"),
                     total.cast("int").alias("total"))
