@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.columns import div
 from fundscope.operators.asof import asof_join
+from fundscope.sources.derived import stored
 from fundscope.sources.tables import Tables, trimmed
 
 INDUSTRY_STANDARDS = ["sw", "zjh", "zz"]
@@ -126,10 +127,12 @@ def bond_coupon_return(spark: SparkSession, root: str) -> DataFrame:
 
 
 def code_return(t: Tables) -> DataFrame:
-    """(code, date, ret): exchange return, else the bond's coupon-adjusted return."""
-    s = security_returns_frame(t).select("code", "date", F.col("ret").alias("_s"))
-    b = bond_coupon_return_frame(t).select("code", "date", F.col("r").alias("_b"))
-    return s.join(b, ["code", "date"], "full").select("code", "date", F.coalesce("_s", "_b").alias("ret"))
+    """(code, date, ret): exchange return, else the bond's coupon-adjusted return (stored once per quotes version)."""
+    def build() -> DataFrame:
+        s = security_returns_frame(t).select("code", "date", F.col("ret").alias("_s"))
+        b = bond_coupon_return_frame(t).select("code", "date", F.col("r").alias("_b"))
+        return s.join(b, ["code", "date"], "full").select("code", "date", F.coalesce("_s", "_b").alias("ret"))
+    return stored(t.spark, t.root, "code_return", ["daily_quotes", "securities"], build)
 
 
 def first_non_null(*cols: Column) -> Column:
