@@ -278,3 +278,24 @@ SELECT fund, date, ret,
   coalesce(ret < mu - 3 * sd OR ret > mu + 3 * sd, false) AS flagged
 FROM s
 """
+
+
+def fund_timing_significance(spark: SparkSession, root: str, rf: float = RF) -> DataFrame:
+    """Whole-history Treynor-Mazuy and Henriksson-Merton regressions per fund with t-values and p-values.
+
+    Monthly excess returns of each fund on the benchmark's (y = a + b·x + g·x² and
+    y = a + b·x + g·max(x, 0)); one row per fund and model with coefficients,
+    t-values, two-sided p-values and R².
+    """
+    from fundscope.operators.regression import ols_by_group
+    t = Tables(spark, root)
+    r = fund_monthly_returns_frame(t).select("fund", "month", "ret").join(benchmark_monthly(t), "month")
+    x = r.select("fund", (F.col("ret") - rf / 12).alias("y"), (F.col("b") - rf / 12).alias("x")).where(
+        F.col("y").isNotNull() & F.col("x").isNotNull())
+    tm = x.withColumn("model", F.lit("treynor_mazuy")).withColumn("z", F.col("x") * F.col("x"))
+    hm = x.withColumn("model", F.lit("henriksson_merton")).withColumn("z", F.greatest(F.col("x"), F.lit(0.0)))
+    return ols_by_group(tm.unionByName(hm), ["fund", "model"], "y", ["x", "z"]).select(
+        "fund", "model", "n", F.col("const_coef").alias("alpha"), F.col("x_coef").alias("beta"),
+        F.col("z_coef").alias("gamma"), F.col("const_t").alias("alpha_t"), F.col("x_t").alias("beta_t"),
+        F.col("z_t").alias("gamma_t"), F.col("const_p").alias("alpha_p"), F.col("x_p").alias("beta_p"),
+        F.col("z_p").alias("gamma_p"), "r2")
