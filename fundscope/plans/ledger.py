@@ -129,6 +129,7 @@ class Ledger:
         self._rows = None
         self._days = None
         self._streams = None
+        self._segs = None
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         if self.shared:
@@ -227,7 +228,12 @@ class Ledger:
         return s.withColumn("ord_len", F.greatest(F.lit(0), F.col("r1") - F.greatest(F.col("r0"), F.col("off"))))
 
     def _segments(self) -> DataFrame:
-        """All unit streams as segments keyed by (account, code, stream)."""
+        """All unit streams as segments keyed by (account, code, stream), kept once per ledger."""
+        if self._segs is None:
+            self._segs = self._keep("ledger_segments", self._build_segments())
+        return self._segs
+
+    def _build_segments(self) -> DataFrame:
         r = self.rows()
         buys = r.where(F.col("is_buy")).select(*K, F.lit("ordinary_buy").alias("stream"), "date", "time", "seq",
                                                   F.col("resid").alias("len"), F.col("price").alias("px"),

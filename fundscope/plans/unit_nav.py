@@ -171,9 +171,10 @@ def account_unit_nav_resume(spark: SparkSession, root: str, as_of: str = "2022-0
     """Continue unit NAV after ``as_of`` from each account's saved NAV and shares.
 
     ``saved`` is the stored unit NAV table (account, date, nav, shares); by
-    default it is computed from the history up to ``as_of``.  Only account_assets
-    rows after ``as_of`` are read for the continuation, so the result equals a
-    full recomputation's rows after that date.
+    default the shared unit NAV table is used (its rows up to ``as_of`` depend
+    only on assets up to that date).  Only account_assets rows after ``as_of``
+    are read for the continuation, so the result equals a full recomputation's
+    rows after that date.
     """
     t = Tables(spark, root)
     d = F.to_date(F.lit(as_of))
@@ -181,7 +182,7 @@ def account_unit_nav_resume(spark: SparkSession, root: str, as_of: str = "2022-0
     if accounts is not None:
         assets = assets.where(F.col("account").isin(list(accounts)))
     if saved is None:
-        saved = unit_nav_frame(t, assets.where(F.col("date") <= d))
+        saved = unit_nav_frame(t)
     w = Window.partitionBy("account").orderBy(F.col("date").desc())
     seeds = (saved.where(F.col("date") <= d)
              .withColumn("rn", F.row_number().over(w)).where("rn = 1")

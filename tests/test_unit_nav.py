@@ -101,3 +101,15 @@ def test_resume_equals_full_run(spark, data_dir):
     assert res["nav"].tolist() == pytest.approx(full["nav"].tolist(), rel=1e-9)
     again = unit_nav.account_unit_nav_resume(spark, root, as_of="2022-06-30").toPandas()
     assert len(again) == len(res)
+
+
+def test_history_up_to_a_date_ignores_later_assets(spark, data_dir):
+    from pyspark.sql import functions as F
+    root = f"{data_dir}/sf0.001"
+    t = Tables(spark, root)
+    early = unit_nav.unit_nav_frame(t, t.account_assets().where(F.col("date") <= "2022-06-30")).toPandas()
+    full = unit_nav.account_unit_nav(spark, root).where("date <= '2022-06-30'").toPandas()
+    key = ["account", "date"]
+    early, full = early.sort_values(key).reset_index(drop=True), full.sort_values(key).reset_index(drop=True)
+    assert early[key].values.tolist() == full[key].values.tolist()
+    assert early["nav"].tolist() == pytest.approx(full["nav"].tolist(), rel=1e-12)
