@@ -27,7 +27,10 @@ FLOOR_NULL = 0.001  # volatility, downside, tracking error and beta below this a
 
 
 def fourteen_metrics(rows: DataFrame, keys: list[str], m: int, rf: float = RF, daily: bool = False) -> DataFrame:
-    """Long (keys..., metric, value) from rows (keys..., date, r, b) of log returns; 2 returns needed."""
+    """Long (keys..., metric, value) from rows (keys..., date, r, b) of log returns.
+
+    Only keys with at least two returns get rows.
+    """
     w = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     x = rows.where(F.col("r").isNotNull()).withColumn("c", F.sum("r").over(w))
     x = x.withColumn("dd", F.exp(F.col("c") - F.max("c").over(w)))
@@ -70,9 +73,9 @@ def fourteen_metrics(rows: DataFrame, keys: list[str], m: int, rf: float = RF, d
         "m2": F.lit(rf) + (ann_mu - rf) * div(F.col("sdb"), F.col("sd")),
         "max_drawdown": 1 - F.col("min_dd"),
     }
-    ok = F.col("n") >= 2
-    return a.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(k).alias("metric"), F.when(ok, v).cast("double").alias("value")) for k, v in vals.items()]))
+    # A horizon needs two returns; entities with fewer get no rows for it.
+    return a.where(F.col("n") >= 2).select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(k).alias("metric"), v.cast("double").alias("value")) for k, v in vals.items()]))
         .alias("x")).select(*keys, "x.metric", "x.value")
 
 
