@@ -165,3 +165,35 @@ SELECT * FROM d
 UNION ALL
 SELECT code, standard, NULL, NULL, CASE WHEN hk = 1 THEN 'unclassified_hk' ELSE 'unclassified' END, NULL FROM m
 """
+
+BOND_COUPON_RETURN_SQL = """
+WITH q AS (SELECT DISTINCT * FROM daily_quotes WHERE feed IN ('cb', 'cs')),
+pick AS (SELECT * FROM q WHERE feed = 'cb'
+         UNION ALL
+         SELECT * FROM q c WHERE feed = 'cs'
+           AND NOT EXISTS (SELECT 1 FROM q b WHERE b.feed = 'cb' AND b.code = c.code AND b.date = c.date)),
+b AS (SELECT * FROM pick WHERE code IN (SELECT code FROM securities WHERE category = 'bond')
+        AND close IS NOT NULL AND accrued IS NOT NULL),
+l AS (SELECT code, date, close, accrued, lag(close) OVER w AS pc, lag(accrued) OVER w AS pa
+      FROM b WINDOW w AS (PARTITION BY code ORDER BY date))
+SELECT code, date, (close + CASE WHEN accrued < pa THEN pa ELSE 0 END) / pc - 1 AS r FROM l WHERE pc IS NOT NULL
+"""
+
+RATING_AS_OF_SQL = """
+WITH r AS (
+  SELECT code, effective_date, upper(regexp_replace(label, '^[\\s　]+|[\\s　]+$', '', 'g')) AS rating, updated_at
+  FROM security_classes WHERE standard = 'rating' AND cancel_date IS NULL),
+rr AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY code, effective_date ORDER BY updated_at DESC, rating) AS rn
+                      FROM r) WHERE rn = 1),
+pairs AS (
+  SELECT DISTINCT regexp_replace(code, '^[\\s　]+|[\\s　]+$', '', 'g') AS code, date FROM valuation_sheet
+  WHERE level1 = '1103' AND code IS NOT NULL
+  UNION
+  SELECT DISTINCT code, date FROM account_positions WHERE asset_class = 'bond'),
+b AS (SELECT p.code, p.date,
+             (SELECT max(effective_date) FROM rr WHERE rr.code = p.code AND rr.effective_date <= p.date) AS before,
+             (SELECT min(effective_date) FROM rr WHERE rr.code = p.code) AS first
+      FROM pairs p)
+SELECT b.code, b.date, coalesce(rr.rating, 'UNRATED') AS rating, rr.effective_date
+FROM b LEFT JOIN rr ON rr.code = b.code AND rr.effective_date = coalesce(b.before, b.first)
+"""

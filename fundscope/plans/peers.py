@@ -188,3 +188,25 @@ def account_return_labels(spark: SparkSession, root: str, as_of: str = "2023-12-
     val = F.when(F.col("value").isNotNull(), F.least(F.round("value", 4), F.lit(100.0)))
     return v.select("account", "horizon", "metric", val.alias("value"), rank.cast("int").alias("rank"),
                     total.cast("int").alias("total"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+def _league_sql() -> str:
+    from fundscope.plans.nav_cleaning import FUND_MONTHLY_RETURNS_SQL, RESOLVED_NAV_SQL
+    return f"""
+WITH mo AS ({FUND_MONTHLY_RETURNS_SQL}),
+n AS ({RESOLVED_NAV_SQL}),
+y AS (SELECT fund, year(date) AS yr, arg_max(adjusted_nav, date) AS v FROM n WHERE adjusted_nav IS NOT NULL GROUP BY ALL),
+yr AS (SELECT fund, 'year' AS period_type, printf('%04d', yr) AS period,
+              CASE WHEN lag(yr) OVER w = yr - 1 AND lag(v) OVER w <> 0 THEN v / lag(v) OVER w - 1 END AS ret
+       FROM y WINDOW w AS (PARTITION BY fund ORDER BY yr)),
+allp AS (SELECT fund, 'month' AS period_type, strftime(month, '%Y-%m') AS period, ret FROM mo WHERE ret IS NOT NULL
+         UNION ALL SELECT * FROM yr WHERE ret IS NOT NULL)
+SELECT fund, period_type, period, ret,
+       rank() OVER (PARTITION BY period_type, period ORDER BY ret DESC) AS rank,
+       count(*) OVER (PARTITION BY period_type, period) AS total
+FROM allp
+"""
+
+
+RETURN_LEAGUE_TABLES_SQL = _league_sql()

@@ -273,3 +273,34 @@ def preferences_frame(t: Tables, end: str = "2023-12-29", threshold: float = 0.3
 def account_preferences(spark: SparkSession, root: str, end: str = "2023-12-29") -> DataFrame:
     """One-year holding preferences: classes averaging at least 30%, mean stock weight, top three industries."""
     return preferences_frame(Tables(spark, root), end)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_DAY_TOTALS_SQL = """
+p AS (SELECT DISTINCT * FROM account_positions),
+a AS (SELECT DISTINCT account, date, coalesce(cash, 0) AS cash FROM account_assets),
+pm AS (SELECT account, date, sum(coalesce(market_value, 0)) AS mv FROM p GROUP BY ALL),
+d AS (SELECT coalesce(pm.account, a.account) AS account, coalesce(pm.date, a.date) AS date,
+             coalesce(mv, 0) + coalesce(cash, 0) AS total, coalesce(cash, 0) AS cash
+      FROM pm FULL JOIN a ON pm.account = a.account AND pm.date = a.date),
+k AS (SELECT * FROM d WHERE total > 0)
+"""
+
+CLASS_ALLOCATION_SQL = f"""
+WITH {_DAY_TOTALS_SQL}
+SELECT p.account, p.date, p.asset_class, sum(coalesce(market_value, 0)) AS market_value,
+       sum(coalesce(market_value, 0)) / any_value(k.total) AS ratio
+FROM p JOIN k USING (account, date) GROUP BY ALL
+UNION ALL
+SELECT account, date, 'cash', cash, cash / total FROM k
+"""
+
+STOCK_CONCENTRATION_SQL = f"""
+WITH {_DAY_TOTALS_SQL},
+s AS (SELECT p.account, p.date, p.code, coalesce(market_value, 0) / k.total AS ratio
+      FROM p JOIN k USING (account, date) WHERE asset_class = 'stock'),
+r AS (SELECT *, row_number() OVER (PARTITION BY account, date ORDER BY ratio DESC, code) AS rn FROM s)
+SELECT account, date, sum(CASE WHEN rn <= 3 THEN ratio ELSE 0 END) AS top3,
+       sum(CASE WHEN rn <= 5 THEN ratio ELSE 0 END) AS top5, sum(ratio) AS total, count(*) AS count
+FROM r GROUP BY ALL
+"""

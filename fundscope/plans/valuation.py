@@ -474,3 +474,48 @@ WITH v AS ({SHEET_SQL}),
 s AS (SELECT *, avg(weight) OVER (PARTITION BY fund, code) AS mw FROM v WHERE level = 'security' AND level1 = '1102')
 SELECT fund, code, date, price, weight FROM s WHERE mw > 0.05
 """
+
+VALUATION_ASSET_CLASS_SQL = f"""
+WITH v AS ({SHEET_SQL})
+SELECT fund, date, level1, level2, level3, code, level,
+  CASE WHEN level1 = '1102' OR (level1 = '1203' AND level2 IN ('01','03','06','09','11','13','14','15','17','18','23','24')) THEN 'stock'
+       WHEN level1 = '1103' OR (level1 = '1204' AND level2 = '10') THEN 'bond'
+       WHEN level1 IN ('3102', '3201') OR (level1 = '1031' AND level2 IN ('13', '31', '32'))
+            OR (level1 = '1204' AND level2 = '14') THEN 'derivative'
+       WHEN level1 = '1109' OR (level1 = '1204' AND level2 = '24') THEN 'wealth'
+       WHEN level1 = '1105' OR (level1 = '1203' AND level2 = '05') THEN 'fund'
+       WHEN level1 IN ('1002', '1021', '1022', '1202', '3003', '1031', '1204') THEN 'cash'
+       ELSE 'other' END AS asset_class, weight
+FROM v
+"""
+
+CASH_SLEEVE_SQL = f"""
+WITH v AS ({SHEET_SQL}),
+c AS (
+  SELECT fund, date,
+    sum(CASE WHEN (level = '1' AND level1 = '1002') OR (level = '2' AND level1 = '1204' AND level2 = '01') THEN coalesce(weight, 0) ELSE 0 END) AS deposits,
+    sum(CASE WHEN (level = '1' AND level1 = '1202') OR (level = '2' AND level1 = '1204' AND level2 = '91') THEN coalesce(weight, 0) ELSE 0 END) AS reverse_repo,
+    sum(CASE WHEN (level = '1' AND level1 = '1021') OR (level = '2' AND level1 = '1204' AND level2 = '02') THEN coalesce(weight, 0) ELSE 0 END) AS reserve,
+    sum(CASE WHEN level = '2' AND ((level1 = '1031' AND level2 = '06') OR (level1 = '1204' AND level2 = '06')) THEN coalesce(weight, 0) ELSE 0 END) AS broker_margin,
+    sum(CASE WHEN level = '2' AND ((level1 = '1031' AND level2 = '51') OR (level1 = '1204' AND level2 = '15')) THEN coalesce(weight, 0) ELSE 0 END) AS credit_margin,
+    sum(CASE WHEN level = '2' AND level1 = '1031' AND level2 NOT IN ('06', '13', '31', '32', '51') THEN coalesce(weight, 0) ELSE 0 END) AS other_margin,
+    sum(CASE WHEN level = '1' AND level1 = '3003' THEN coalesce(weight, 0) ELSE 0 END) AS clearing
+  FROM v GROUP BY fund, date),
+s AS ({FUND_SLEEVE_SQL}),
+w AS (SELECT c.*, coalesce(s.money_weight, 0) AS money_funds FROM c LEFT JOIN s USING (fund, date)),
+t AS (SELECT *, deposits + reverse_repo + reserve + broker_margin + credit_margin + other_margin + clearing + money_funds AS total FROM w)
+UNPIVOT t ON deposits, reverse_repo, reserve, broker_margin, credit_margin, other_margin, clearing, money_funds, total
+INTO NAME component VALUE weight
+"""
+
+FUTURES_DIRECTION_SQL = f"""
+WITH v AS ({SHEET_SQL}),
+f AS (SELECT fund, date, upper(regexp_replace(code, '^0', '')) AS code, weight FROM v
+      WHERE level = 'security' AND level1 IN ('3102', '3201')
+        AND level2 IN ('01','02','03','04','05','06','07','08','31','32') AND level3 = '01'),
+s AS (SELECT code, min(contract_type) AS contract_type, min(product) AS product
+      FROM (SELECT DISTINCT * FROM securities) WHERE category = 'future' GROUP BY code)
+SELECT fund, date, coalesce(contract_type, 'other') AS contract_type, coalesce(product, 'other') AS product,
+       CASE WHEN weight > 0 THEN 'long' ELSE 'short' END AS direction, sum(coalesce(weight, 0)) AS weight
+FROM f LEFT JOIN s USING (code) GROUP BY ALL
+"""
