@@ -6,48 +6,47 @@ Each micro-batch (``foreachBatch``):
    accumulated trade table (so a replayed batch adds nothing);
 2. finds the (account, code) keys the batch touches -- a late trade
    restates its key from its date on;
-3. recomputes those keys' ledger and writes a new version of the result
-   table in which their rows are replaced and all other keys are kept.
-
-Versions are written to new folders and never overwrite the folder being
-read; the streaming checkpoint records progress, so a restart resumes
-after the last committed batch.
+3. recomputes those keys' ledger and rewrites only the result buckets that
+   hold them: the result table is partitioned by a hash bucket of
+   (account, code), the touched buckets' other keys are kept, and the new
+   bucket contents replace the old ones by dynamic partition overwrite.
+
+The rows to write are materialised (reliable checkpoint) before the
+overwrite, so the job never reads a folder it is replacing; rewriting the
+same buckets with the same rows makes a replayed batch harmless, and the
+streaming checkpoint records progress, so a restart resumes after the last
+committed batch.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundscope.operators.materialize import materialize
 from fundscope.plans.ledger import TRADE_COLUMNS, Ledger, ledger_daily, valid_trades
 from fundscope.sources.tables import SCHEMAS, Tables
 from fundscope.streaming.source import stream_reader
 
 KEYS = ["account", "code"]
+BUCKETS = 64
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*KEYS), F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
-def _latest_version(spark: SparkSession, folder: str) -> str | None:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    names = [s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("v=")]
-    done = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}/_SUCCESS"))]
-    if not done:
-        return None
-    return f"{folder}/{max(done, key=lambda n: int(n[2:]))}"
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def read_ledger(spark: SparkSession, state: str) -> DataFrame:
     """The current ledger table written by the stream."""
-    latest = _latest_version(spark, f"{state}/ledger")
-    if latest is None:
-        raise FileNotFoundError(f"no ledger version under {state}")
-    return spark.read.parquet(latest)
+    return spark.read.parquet(f"{state}/ledger").drop("bucket")
 
 
 def _parts(spark: SparkSession, folder: str, below: int) -> list[str]:
@@ -79,12 +78,17 @@ def _process(spark: SparkSession, root: str, state: str, batch: DataFrame, batch
     incoming = spark.read.schema(SCHEMAS["trades"]).parquet(f"{store}/batch={batch_id}")
     all_trades = incoming if seen is None else seen.unionByName(incoming)
     touched = incoming.select(*KEYS).distinct()
-    fresh = ledger_daily(t, Ledger(t, valid_trades(all_trades.join(touched, KEYS, "left_semi"))))
-    current = _latest_version(spark, f"{state}/ledger")
-    if current is not None:
-        kept = spark.read.parquet(current).join(touched, KEYS, "left_anti")
+    fresh = ledger_daily(t, Ledger(t, valid_trades(all_trades.join(touched, KEYS, "left_semi")))).select("*", _bucket())
+    result = f"{state}/ledger"
+    _, p, fs = _fs(spark, result)
+    if fs.exists(p):
+        buckets = touched.select(_bucket()).distinct()
+        kept = (spark.read.parquet(result).join(buckets, "bucket", "left_semi")
+                .join(touched, KEYS, "left_anti"))
         fresh = kept.unionByName(fresh)
-    fresh.write.mode("overwrite").parquet(f"{state}/ledger/v={batch_id}")
+    rows = materialize(fresh)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(result))
 
 
 def trade_ledger_stream(spark: SparkSession, source: str, root: str, state: str, checkpoint: str,
