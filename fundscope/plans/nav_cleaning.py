@@ -186,21 +186,35 @@ def three_sigma_clip(spark: SparkSession, root: str, method: str = "clip") -> Da
     return n.select("fund", "date", "ret", clean.alias("clean"), flagged.alias("flagged"))
 
 
-def _ols2(y: Column, x: Column, z: Column, w: Window) -> list[Column]:
-    """Least squares y = a + b·x + c·z over a window: returns a, b, c, R² (null when singular)."""
-    n = F.count(y).over(w)
-    sx, sz, sy = F.sum(x).over(w), F.sum(z).over(w), F.sum(y).over(w)
-    sxx, szz, sxz = F.sum(x * x).over(w), F.sum(z * z).over(w), F.sum(x * z).over(w)
-    sxy, szy, syy = F.sum(x * y).over(w), F.sum(z * y).over(w), F.sum(y * y).over(w)
-    cxx, czz, cxz = sxx - sx * sx / n, szz - sz * sz / n, sxz - sx * sz / n
-    cxy, czy, cyy = sxy - sx * sy / n, szy - sz * sy / n, syy - sy * sy / n
-    det = cxx * czz - cxz * cxz
-    ok = (det > 1e-12 * cxx * czz) & (cxx > 0) & (czz > 0)
-    b = F.when(ok, (cxy * czz - czy * cxz) / det)
-    c = F.when(ok, (czy * cxx - cxy * cxz) / det)
-    a = F.when(ok, (sy - b * sx - c * sz) / n)
-    r2 = F.when(ok & (cyy > 0), 1 - (cyy - b * cxy - c * czy) / cyy)
-    return [a, b, c, r2]
+def _ols2(df: DataFrame, y: str, x: str, z: str, w: Window, out: str) -> DataFrame:
+    """Least squares y = a + b·x + c·z over a window; adds {out}_alpha/_beta/_gamma/_r2 (null when singular).
+
+    The window sums are computed once as columns and the 2x2 solve reads
+    those columns, so the expressions stay small.
+    """
+    Y, X, Z = F.col(y), F.col(x), F.col(z)
+    sums = {"n": F.count(Y), "sx": F.sum(X), "sz": F.sum(Z), "sy": F.sum(Y), "sxx": F.sum(X * X),
+            "szz": F.sum(Z * Z), "sxz": F.sum(X * Z), "sxy": F.sum(X * Y), "szy": F.sum(Z * Y), "syy": F.sum(Y * Y)}
+    d = df.select("*", *[e.over(w).alias(f"_{out}_{k}") for k, e in sums.items()])
+
+    def c(k: str) -> Column:
+        return F.col(f"_{out}_{k}")
+
+    n = c("n")
+    d = d.select("*", (c("sxx") - c("sx") * c("sx") / n).alias(f"_{out}_cxx"),
+                 (c("szz") - c("sz") * c("sz") / n).alias(f"_{out}_czz"),
+                 (c("sxz") - c("sx") * c("sz") / n).alias(f"_{out}_cxz"),
+                 (c("sxy") - c("sx") * c("sy") / n).alias(f"_{out}_cxy"),
+                 (c("szy") - c("sz") * c("sy") / n).alias(f"_{out}_czy"),
+                 (c("syy") - c("sy") * c("sy") / n).alias(f"_{out}_cyy"))
+    det = c("cxx") * c("czz") - c("cxz") * c("cxz")
+    ok = (det > 1e-12 * c("cxx") * c("czz")) & (c("cxx") > 0) & (c("czz") > 0)
+    d = d.select("*", F.when(ok, (c("cxy") * c("czz") - c("czy") * c("cxz")) / det).alias(f"{out}_beta"),
+                 F.when(ok, (c("czy") * c("cxx") - c("cxy") * c("cxz")) / det).alias(f"{out}_gamma"))
+    b, g = F.col(f"{out}_beta"), F.col(f"{out}_gamma")
+    d = d.select("*", ((c("sy") - b * c("sx") - g * c("sz")) / n).alias(f"{out}_alpha"),
+                 F.when(c("cyy") > 0, 1 - (c("cyy") - b * c("cxy") - g * c("czy")) / c("cyy")).alias(f"{out}_r2"))
+    return d.drop(*[x for x in d.columns if x.startswith(f"_{out}_")])
 
 
 def rolling_timing_models(spark: SparkSession, root: str, rf: float = RF, window: int = 12) -> DataFrame:
@@ -214,12 +228,13 @@ def rolling_timing_models(spark: SparkSession, root: str, rf: float = RF, window
     x = x.withColumn("y", y_).withColumn("x", x_).where(F.col("y").isNotNull() & F.col("x").isNotNull())
     w = Window.partitionBy("fund").orderBy("month").rowsBetween(-(window - 1), 0)
     full = (F.count("y").over(w) == window) & (F.min("month").over(w) == F.add_months("month", -(window - 1)))
-    x = x.withColumn("full", full).withColumn("xp", F.greatest(F.col("x"), F.lit(0.0)))
-    tm = _ols2(F.col("y"), F.col("x"), F.col("x") * F.col("x"), w)
-    hm = _ols2(F.col("y"), F.col("x"), F.col("xp"), w)
-    mixed = (F.min("x").over(w) < 0) & (F.max("x").over(w) > 0)
-    cols = [F.when(F.col("full"), c).alias(n) for c, n in zip(tm, ["tm_alpha", "tm_beta", "tm_gamma", "tm_r2"])]
-    cols += [F.when(F.col("full") & mixed, c).alias(n) for c, n in zip(hm, ["hm_alpha", "hm_beta", "hm_gamma", "hm_r2"])]
+    x = x.withColumn("full", full).withColumn("xp", F.greatest(F.col("x"), F.lit(0.0))) \
+        .withColumn("xx", F.col("x") * F.col("x"))
+    x = x.withColumn("mixed", (F.min("x").over(w) < 0) & (F.max("x").over(w) > 0))
+    x = _ols2(x, "y", "x", "xx", w, "tm")
+    x = _ols2(x, "y", "x", "xp", w, "hm")
+    cols = [F.col(n) for n in ["tm_alpha", "tm_beta", "tm_gamma", "tm_r2"]]
+    cols += [F.when(F.col("mixed"), F.col(n)).alias(n) for n in ["hm_alpha", "hm_beta", "hm_gamma", "hm_r2"]]
     out = x.select("fund", "month", "full", *cols)
     return out.where("full").drop("full")
 
