@@ -52,10 +52,11 @@ def typed_result(df: DataFrame, decimals: list[str], keys: list[str]) -> DataFra
     out = df
     for c in decimals:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0.0)).cast(T.DecimalType(18, 6)))
+    # The key check is part of the written update-time column, so column pruning cannot drop it.
     dup = F.count("*").over(Window.partitionBy(*keys))
-    out = out.withColumn("_n", dup).withColumn(
-        "_n", F.when(F.col("_n") > 1, F.raise_error(F.lit("duplicate key in result rows"))).otherwise(F.col("_n")))
-    return out.drop("_n").withColumn("updated_at", F.current_timestamp())
+    stamp = F.when(dup > 1, F.raise_error(F.lit("duplicate key in result rows")).cast("timestamp")).otherwise(
+        F.current_timestamp())
+    return out.withColumn("updated_at", stamp)
 
 
 def upsert(spark: SparkSession, changes: DataFrame, table: str, keys: list[str],
@@ -78,8 +79,11 @@ def upsert(spark: SparkSession, changes: DataFrame, table: str, keys: list[str],
             new = new.select(*current.columns) if set(current.columns) <= set(new.columns) else new
         kept = current.join(changes.select(*keys), keys, "left_anti")
         if delete_scope:
-            kept = kept.join(changes.select(*delete_scope).distinct(), delete_scope, "left_anti")
+            kept = kept.join(changes.select(*delete_scope).distinct(), delete_scope, "left_anti").select(
+                *current.columns)
         new = kept.unionByName(new, allowMissingColumns=True)
+        order = current.columns + [c for c in new.columns if c not in current.columns]
+        new = new.select(*order)
     nxt = (v[-1] + 1) if v else 0
     new.write.mode("overwrite").parquet(f"{table}/v={nxt}")
     return nxt
