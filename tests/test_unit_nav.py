@@ -80,8 +80,9 @@ def test_gap_restarts_and_caps(spark, table_dir):
         assert got[c].fillna(-99).tolist() == pytest.approx(want[c].fillna(-99).tolist(), rel=1e-9)
 
 
-def test_matches_sequential_model_on_tables(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_matches_sequential_model_on_tables(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
     got = unit_nav.account_unit_nav(spark, root).toPandas()
     t = Tables(spark, root)
     a = t.account_assets().join(t.calendar().select("date", "prev_trading_day"), "date", "left").toPandas()
