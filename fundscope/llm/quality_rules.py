@@ -58,15 +58,15 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     places = ranked.withColumn("_places", F.expr(
         "array_sort(transform(filter(_ranked, (x, k) -> x.w <=> get(_ranked, k - 1).w OR x.w <=> get(_ranked, k + 1).w), x -> x.i))"))
     lines = places.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
-    return lines.select(
-        "doc_id", "document",
+    # Generated columns: a later filter on them then stays above, instead of working out these expressions again.
+    return lines.select("doc_id", "document", F.inline(F.array(F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count("_text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.expr("aggregate(transform(_places, (p, k) -> least(3, coalesce(get(_places, k + 1) - p, 3))), 0L, (sum, x) -> sum + x)").alias("n_repeat_words"),
         F.size("_lines").cast("long").alias("n_lines"),
-        F.regexp_count("_text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"))
+        F.regexp_count("_text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals")))))
 
 
 def _grow(values: dict[str, np.ndarray], bad: np.ndarray, cuts: int = 64) -> Rule:
