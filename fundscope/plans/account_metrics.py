@@ -184,9 +184,11 @@ def value_at_risk(spark: SparkSession, root: str, cutoff: float = 0.05) -> DataF
     return a.select("account", "n", F.when(ok, -F.col("q")).alias("var"), F.when(ok, -F.col("tail")).alias("cvar"))
 
 
-def _timeline(t: Tables, end: str | None = None) -> DataFrame:
+def _timeline(t: Tables, end: str | None = None, months_before: int = 0) -> DataFrame:
     """(account, date, r, b) over every day of each account's span where it or the benchmark has a return.
 
+    With ``months_before`` the days reach back that far from the last one, also where the account is younger.
+
     Account returns: all unit-NAV rows (null returns kept as null); benchmark
     returns joined on date.  The span is exploded into days, which is
     proportional to the account's history.
@@ -197,8 +199,9 @@ def _timeline(t: Tables, end: str | None = None) -> DataFrame:
         bounds = bounds.withColumn("e", F.least(F.col("last"), F.to_date(F.lit(end))))
     else:
         bounds = bounds.withColumn("e", F.col("last"))
+    first = F.least("s0", F.add_months("e", -months_before)) if months_before else F.col("s0")
     # sequence() counts backwards when start > stop; an account opened after the end date has no days.
-    span = F.when(F.col("s0") <= F.col("e"), F.sequence("s0", "e")).otherwise(F.array().cast("array<date>"))
+    span = F.when(F.col("s0") <= F.col("e"), F.sequence(first, "e")).otherwise(F.array().cast("array<date>"))
     days = bounds.select("account", "s0", "e", F.explode(span).alias("date"))
     bench = benchmark_daily(t).select("date", "b")
     x = days.join(nav, ["account", "date"], "left").join(bench, "date", "left")
@@ -211,7 +214,7 @@ HORIZON_MONTHS = [("one_month", 1), ("three_months", 3), ("six_months", 6), ("on
 def horizon_returns(spark: SparkSession, root: str, end: str = "2023-12-29") -> DataFrame:
     """Account and benchmark return over year to date, 1/3/6 months, 1/2 years and since inception."""
     t = Tables(spark, root)
-    x = _timeline(t, end).where(F.col("r").isNotNull() | F.col("b").isNotNull())
+    x = _timeline(t, end, months_before=max(k for _, k in HORIZON_MONTHS)).where(F.col("r").isNotNull() | F.col("b").isNotNull())
     starts = [F.struct(F.lit("year_start").alias("h"), F.trunc("e", "year").alias("start"))]
     starts += [F.struct(F.lit(n).alias("h"), F.add_months("e", -k).alias("start")) for n, k in HORIZON_MONTHS]
     starts += [F.struct(F.lit("since_founded").alias("h"), F.col("s0").alias("start"))]

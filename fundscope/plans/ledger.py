@@ -133,7 +133,7 @@ class Ledger:
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         if self.shared:
-            return stored(self.t.spark, self.t.root, name, ["trades", "trading_days", "daily_quotes"], lambda: df)
+            return stored(self.t.spark, self.t.root, name, ["trades", "trading_days"], lambda: df)
         return materialize(df)
 
     # --- stage A: trade rows with within-day matching ---------------------------------

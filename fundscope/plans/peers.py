@@ -39,7 +39,7 @@ def fourteen_metrics(rows: DataFrame, keys: list[str], m: int, rf: float = RF, d
     a = x.groupBy(*keys).agg(
         F.count("r").alias("n"), F.sum("r").alias("sr"), F.avg("r").alias("mu"), F.stddev_samp("r").alias("sd"),
         F.avg(ex).alias("mx"), F.stddev_samp(ex).alias("sdx"),
-        F.stddev_samp(F.least(ex, F.lit(0.0))).alias("sdd"),
+        F.stddev_samp(F.when(pair, F.least(ex, F.lit(0.0)))).alias("sdd"),
         F.regr_slope(F.when(pair, F.col("r")), F.when(pair, F.col("b"))).alias("slope"),
         F.avg(F.when(pair, F.col("b"))).alias("mub"), F.stddev_samp(F.when(pair, F.col("b"))).alias("sdb"),
         F.min("dd").alias("min_dd"), F.datediff(F.max("date"), F.min("date")).alias("days"))

@@ -155,7 +155,7 @@ def account_best_worst_stocks(spark: SparkSession, root: str, k: int = 10) -> Da
 
 def duration_fill_frame(t: Tables) -> DataFrame:
     pairs = t.positions().where(F.col("asset_class") == "bond").select("code", "date").distinct()
-    q = t.bond_quotes().where(F.col("duration").isNotNull()).select("code", "date", "duration")
+    q = t.bond_quotes(needed="duration").select("code", "date", "duration")
     u = (pairs.select("code", "date", F.lit(None).cast("double").alias("duration"), F.lit(1).alias("_side"))
          .unionByName(q.withColumn("_side", F.lit(0))))
     pt = F.when(F.col("_side") == 0, F.struct(F.col("date").alias("d"), F.col("duration").alias("v")))

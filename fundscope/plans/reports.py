@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions.columns import div, month_diff, period_label
-from fundscope.plans.account_metrics import _period_stats
+from fundscope.plans.account_metrics import _period_stats, account_period_stats
 from fundscope.plans.benchmark import benchmark_daily
 from fundscope.plans.positions import preferences_frame, ratio_frame
 from fundscope.plans.dimensions import industry_dimension_frame, label_on_date, security_returns_frame
@@ -113,6 +113,21 @@ def account_risk_report(spark: SparkSession, root: str, freq: str = "day", rf: f
         "account", "series", "x.indicator", "x.value")
 
 
+def account_monthly_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each account's monthly returns and volatilities differ from the benchmark's by more than both scatter."""
+    months = account_period_stats(spark, root, freq="month")
+    both = months.select("account", F.inline(F.array(
+        F.struct(F.lit("return").alias("measure"), F.col("ret").alias("own"), F.col("bench_ret").alias("bench")),
+        F.struct(F.lit("volatility").alias("measure"), F.col("vol").alias("own"), F.col("bench_vol").alias("bench")))))
+    a = both.where("own IS NOT NULL AND bench IS NOT NULL").groupBy("account", "measure").agg(
+        F.count("*").alias("months"), F.avg("own").alias("mean"), F.avg("bench").alias("bench_mean"),
+        F.stddev_samp("own").alias("deviation"), F.stddev_samp("bench").alias("bench_deviation"))
+    gap, scatter = F.col("mean") - F.col("bench_mean"), F.col("deviation") + F.col("bench_deviation")
+    verdict = (F.when((gap > 0) & (gap >= scatter), "higher").when((gap < 0) & (-gap >= scatter), "lower")
+               .otherwise("similar"))
+    return a.withColumn("verdict", verdict)
+
+
 def account_commentary(spark: SparkSession, root: str, as_of: str = "2023-12-29") -> DataFrame:
     """One commentary row per account: overview, monthly comparison, preferences and industry contribution."""
     t = Tables(spark, root)
@@ -133,7 +148,7 @@ def account_commentary(spark: SparkSession, root: str, as_of: str = "2023-12-29"
         F.avg(F.when(F.col("ret") > 0, 1.0).otherwise(0.0)).alias("up_share"),
         F.avg("ret").alias("m_ret"), F.avg("bret").alias("m_bret"),
         F.avg("vol").alias("m_vol"), F.avg("bvol").alias("m_bvol"),
-        F.stddev_samp("vol").alias("sd_vol"), F.stddev_samp("bvol").alias("sd_bvol"))
+        F.stddev_samp("ret").alias("sd_ret"), F.stddev_samp("bret").alias("sd_bret"))
     prefs = preferences_frame(t, as_of)
     # Industry contribution over the year: stock ratio x the stock's return that day, summed per sw industry.
     r = ratio_frame(t).where((F.col("asset_class") == "stock") & (F.col("date") > F.add_months(e, -12))
@@ -150,7 +165,7 @@ def account_commentary(spark: SparkSession, root: str, as_of: str = "2023-12-29"
     years = F.datediff("last", "first") / 365.25
     band = F.when(years < 1, "under one year").when(years < 3, "one to three years").otherwise("over three years")
     stale = F.datediff(e, F.col("last")) > 60
-    significant = F.abs(F.col("m_ret") - F.col("m_bret")) >= (F.coalesce("sd_vol", F.lit(0.0)) + F.coalesce("sd_bvol", F.lit(0.0)))
+    significant = F.abs(F.col("m_ret") - F.col("m_bret")) >= (F.coalesce("sd_ret", F.lit(0.0)) + F.coalesce("sd_bret", F.lit(0.0)))
     overview = F.format_string(
         "Account open %s; since %s it returned %.2f%% against %.2f%% for the benchmark, with a maximum drawdown of %.2f%%.",
         band, F.date_format("first", "yyyy-MM-dd"), F.col("ret") * 100, F.coalesce("bench_ret", F.lit(0.0)) * 100,

@@ -356,11 +356,12 @@ def bond_rating_type_allocation(spark: SparkSession, root: str) -> DataFrame:
     b = attach_rating(b, t)
     sec = t.securities().where(F.col("category") == "bond").select(
         "code", F.regexp_replace("name", r"^[\s　]+|[\s　]+$", "").alias("sname"), "bond_type")
-    j = b.join(sec, "code", "left")
-    # Prefer the security row whose name equals the sheet name, else the smallest bond type.
-    w = Window.partitionBy("fund", "date", "code", "name").orderBy(
-        F.when(F.col("sname") == F.col("name"), 0).otherwise(1), F.col("bond_type").asc_nulls_last())
-    j = j.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    # Prefer the security row whose name equals the sheet name, else the smallest bond type.  One type for each
+    # code and name, joined back, so that a bond booked under several accounts keeps all its rows.
+    preference = F.struct(F.when(F.col("sname") == F.col("name"), 0).otherwise(1), F.col("bond_type").isNull(), "bond_type")
+    types = (b.select("code", "name").distinct().join(sec, "code")
+             .groupBy("code", F.col("name").alias("named")).agg(F.min_by("bond_type", preference).alias("bond_type")))
+    j = b.join(types, (b["code"] == types["code"]) & b["name"].eqNullSafe(types["named"]), "left").drop(types["code"])
     x = j.select("fund", "date", "w", F.explode(F.array(
         F.struct(F.lit("rating").alias("dimension"), F.col("rating").alias("label")),
         F.struct(F.lit("bond_type").alias("dimension"), F.coalesce("bond_type", F.lit("other")).alias("label"))))

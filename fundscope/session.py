@@ -32,8 +32,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
     On a cluster ``spark.checkpoint.dir`` points at shared storage and is used
-    as is.  Only when it is unset (a local session, as in tests) a private
-    folder is created and registered.
+    as is.  Only when it is unset in a local session, as in tests, a private
+    folder is created and registered; a cluster's executors could not share it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +43,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return conf
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError(f"{CHECKPOINT_KEY} is not set: name a folder that the driver and all executors share")
     path = tempfile.mkdtemp(prefix="fundscope-ckpt-")
     sc.setCheckpointDir(path)
     return path

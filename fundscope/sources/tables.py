@@ -115,9 +115,14 @@ class Tables:
             q = q.where(F.col("feed") == feed)
         return q.distinct()
 
-    def bond_quotes(self) -> DataFrame:
-        """Bond quotes: feed ``cb``, or ``cs`` on dates where ``cb`` has no row for the code."""
+    def bond_quotes(self, needed: str | None = None) -> DataFrame:
+        """Bond quotes: feed ``cb``, or ``cs`` on dates where ``cb`` has no row for the code.
+
+        Rows in which the column ``needed`` is null don't count as rows of their feed.
+        """
         q = self.raw("daily_quotes").where(F.col("feed").isin("cb", "cs")).distinct()
+        if needed is not None:
+            q = q.where(F.col(needed).isNotNull())
         # Rank the two feeds per (code, date) and keep the preferred one: one
         # aggregate instead of an anti join against a second scan.
         pick = F.min_by(F.struct(*[c for c in q.columns if c not in ("code", "date")]),
