@@ -2,8 +2,8 @@
 
 Metrics are one aggregate per (entity, horizon) after the horizons are
 exploded onto the monthly (funds) or daily (accounts) return rows; ranks
-are windows partitioned by (horizon, metric) over one row per entity, so
-the shuffle carries entities, not returns.
+are taken over one row per entity, so the shuffle carries entities, not
+returns, and no task sorts a whole peer group.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions.columns import div
+from fundscope.operators.materialize import materialize
+from fundscope.operators.ranking import with_rank
 from fundscope.plans.benchmark import benchmark_daily, benchmark_monthly
 from fundscope.plans.nav_cleaning import fund_monthly_returns_frame
 from fundscope.plans.unit_nav import unit_nav_frame
@@ -129,10 +131,9 @@ def peer_metrics(spark: SparkSession, root: str, as_of: str = "2024-01-01") -> D
 
 def fund_peer_rank_frame(t: Tables, as_of: str = "2024-01-01") -> DataFrame:
     v = peer_metrics_frame(t, as_of).where(F.col("value").isNotNull())
-    w = Window.partitionBy("horizon", "metric").orderBy(_order(F.col("metric"), F.col("value")))
-    return v.select("fund", "horizon", "metric", F.to_date(F.lit(as_of)).alias("calc_month"), "value",
-                    F.rank().over(w).cast("int").alias("rank"),
-                    F.count("*").over(Window.partitionBy("horizon", "metric")).cast("int").alias("total"))
+    v = materialize(v.withColumn("place", _order(F.col("metric"), F.col("value"))))
+    return with_rank(v, ["horizon", "metric"], ["place"]).select(
+        "fund", "horizon", "metric", F.to_date(F.lit(as_of)).alias("calc_month"), "value", "rank", "total")
 
 
 def fund_peer_rank(spark: SparkSession, root: str, as_of: str = "2024-01-01") -> DataFrame:
@@ -159,11 +160,8 @@ def return_league_tables(spark: SparkSession, root: str) -> DataFrame:
     y = y.withColumn("ret", F.when(F.lag("year").over(w) == F.col("year") - 1, div(F.col("v"), F.lag("v").over(w)) - 1))
     yr = y.where(F.col("ret").isNotNull()).select(
         "fund", F.lit("year").alias("period_type"), F.format_string("%04d", "year").alias("period"), "ret")
-    allp = mo.unionByName(yr)
-    wp = Window.partitionBy("period_type", "period")
-    return allp.select("fund", "period_type", "period", "ret",
-                       F.rank().over(wp.orderBy(F.col("ret").desc())).cast("int").alias("rank"),
-                       F.count("*").over(wp).cast("int").alias("total"))
+    allp = materialize(mo.unionByName(yr).withColumn("place", -F.col("ret")))
+    return with_rank(allp, ["period_type", "period"], ["place"]).select("fund", "period_type", "period", "ret", "rank", "total")
 
 
 # ---------------------------------------------------------------- accounts (daily)
@@ -180,14 +178,13 @@ def account_return_labels(spark: SparkSession, root: str, as_of: str = "2023-12-
                  F.when(F.col("date") >= F.add_months(e, -24), F.lit("2y")))
     x = x.withColumn("horizon", F.explode(F.array_compact(hz)))
     v = fourteen_metrics(x, ["account", "horizon"], 252, daily=True)
-    total = t.account_assets().select("account").distinct().agg(F.count("*")).scalar()
-    w = Window.partitionBy("horizon", "metric").orderBy(
-        F.col("value").isNull(), _order(F.col("metric"), F.col("value")), F.col("account"))
-    rank = F.when(F.col("value").isNull(), total).otherwise(F.row_number().over(w))
-    # least() skips nulls, so a null value must stay null explicitly.
-    val = F.when(F.col("value").isNotNull(), F.least(F.round("value", 4), F.lit(100.0)))
-    return v.select("account", "horizon", "metric", val.alias("value"), rank.cast("int").alias("rank"),
-                    total.cast("int").alias("total"))
+    v = materialize(v.withColumn("place", _order(F.col("metric"), F.col("value"))))
+    total = t.account_assets().select("account").distinct().agg(F.count("*")).scalar().cast("int")
+    # Equal values rank by account; accounts without a value share the last rank.
+    ranked = with_rank(v.where(F.col("value").isNotNull()), ["horizon", "metric"], ["place", "account"])
+    value = F.least(F.round("value", 4), F.lit(100.0)).alias("value")
+    return ranked.select("account", "horizon", "metric", value, "rank", total.alias("total")).unionByName(
+        v.where(F.col("value").isNull()).select("account", "horizon", "metric", "value", total.alias("rank"), total.alias("total")))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

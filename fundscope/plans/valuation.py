@@ -3,7 +3,7 @@
 The valuation sheet mixes level-1 subtotal rows, level-2 subtotal rows and
 security rows in one table.  Class totals read subtotal rows only and never
 add both levels of one account; security-level reports read security rows.
-Every job is one scan of the sheet plus joins to small dimensions.
+Sleeves and allocation come from one pass over the sheet.
 """
 
 from __future__ import annotations
@@ -112,19 +112,28 @@ def _money_fund_codes(t: Tables) -> DataFrame:
     return t.securities().where(F.col("is_money_fund")).select("code").distinct()
 
 
-def fund_sleeve_frame(t: Tables) -> DataFrame:
+def sheet_sums(t: Tables) -> DataFrame:
+    """Summed weights of classes, cash components and held funds for each fund and date, in one pass over the sheet."""
     v = _sheet(t)
-    money = _money_fund_codes(t).withColumn("_mm", F.lit(True))
-    v = v.join(money, "code", "left")
-    sub = _rule("1", "1105", None) | _rule("2", "1203", ["05"])
-    mm = (F.col("level") == "security") & (F.col("level1") == "1105") & F.col("_mm").isNotNull()
-    has = (F.col("level1") == "1105") | ((F.col("level1") == "1203") & (F.col("level2") == "05"))
     w0 = F.coalesce("weight", F.lit(0.0))
-    a = v.groupBy("fund", "date").agg(
-        F.sum(F.when(sub, w0).otherwise(0.0)).alias("gross"), F.sum(F.when(mm, w0).otherwise(0.0)).alias("money_weight"),
-        F.max(has.cast("int")).alias("has"))
-    return a.where(F.col("has") == 1).select(
-        "fund", "date", (F.col("gross") - F.col("money_weight")).alias("fund_weight"), "money_weight")
+    held = (F.col("level") == "security") & (F.col("level1") == "1105")
+    # Only held funds are looked up.  Other rows get keys that match nothing and, unlike nulls, spread over all tasks.
+    v = v.withColumn("_code", F.when(held, F.col("code")).otherwise(F.concat_ws("\n", "fund", F.col("date").cast("string"))))
+    v = v.join(_money_fund_codes(t).select(F.col("code").alias("_code"), F.lit(True).alias("_money")), "_code", "left")
+    other = _rule("2", "1031", None) & ~F.col("level2").isin(MARGIN_CLASSIFIED_L2)
+    cls, part = _rule_class(CLASS_SUBTOTALS), _rule_class(CASH_SUBTOTALS).when(other, F.lit("other_margin"))
+    has = (F.col("level1") == "1105") | ((F.col("level1") == "1203") & (F.col("level2") == "05"))
+    return v.groupBy("fund", "date").agg(
+        *[F.sum(F.when(cls == c, w0).otherwise(0.0)).alias(c) for c in ("stock", "bond", "derivative", "wealth")],
+        *[F.sum(F.when(part == c, w0).otherwise(0.0)).alias(c) for c in CASH_COMPONENTS if c != "money_funds"],
+        F.sum(F.when(cls == "fund", w0).otherwise(0.0)).alias("all_funds"),
+        F.sum(F.when(held & F.col("_money"), w0).otherwise(0.0)).alias("money_funds"),
+        F.max(has.cast("int")).alias("has_funds"))
+
+
+def fund_sleeve_frame(t: Tables) -> DataFrame:
+    return sheet_sums(t).where(F.col("has_funds") == 1).select(
+        "fund", "date", (F.col("all_funds") - F.col("money_funds")).alias("fund_weight"), F.col("money_funds").alias("money_weight"))
 
 
 def fund_sleeve(spark: SparkSession, root: str) -> DataFrame:
@@ -132,16 +141,12 @@ def fund_sleeve(spark: SparkSession, root: str) -> DataFrame:
     return fund_sleeve_frame(Tables(spark, root))
 
 
+def _cash(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("total", sum((F.col(c) for c in CASH_COMPONENTS), F.lit(0.0)))
+
+
 def cash_sleeve_frame(t: Tables) -> DataFrame:
-    v = _sheet(t)
-    w0 = F.coalesce("weight", F.lit(0.0))
-    other = _rule("2", "1031", None) & ~F.col("level2").isin(MARGIN_CLASSIFIED_L2)
-    comp = _rule_class(CASH_SUBTOTALS).when(other, F.lit("other_margin"))
-    sums = v.groupBy("fund", "date").agg(*[
-        F.sum(F.when(comp == c, w0).otherwise(0.0)).alias(c) for c in CASH_COMPONENTS if c != "money_funds"])
-    money = fund_sleeve_frame(t).select("fund", "date", F.col("money_weight").alias("money_funds"))
-    x = sums.join(money, ["fund", "date"], "left").fillna(0.0, ["money_funds"])
-    x = x.withColumn("total", sum((F.col(c) for c in CASH_COMPONENTS), F.lit(0.0)))
+    x = _cash(sheet_sums(t))
     names = CASH_COMPONENTS + ["total"]
     return x.select("fund", "date", F.explode(F.array(*[
         F.struct(F.lit(c).alias("component"), F.col(c).alias("weight")) for c in names])).alias("x")).select(
@@ -158,19 +163,11 @@ ALLOCATION_CLASSES = ["stock", "bond", "derivative", "wealth", "fund", "cash"]
 
 def asset_allocation_series(spark: SparkSession, root: str) -> DataFrame:
     """Allocation over valuation dates: six classes floored at zero and the remainder as other."""
-    t = Tables(spark, root)
-    dates = _sheet(t).select("fund", "date").distinct()
-    acw = asset_class_weights_frame(t).groupBy("fund", "date").agg(*[
-        F.sum(F.when(F.col("asset_class") == c, F.col("weight"))).alias(c)
-        for c in ("stock", "bond", "derivative", "wealth")])
-    cash = cash_sleeve_frame(t).where(F.col("component") == "total").select("fund", "date", F.col("weight").alias("cash"))
-    x = dates.join(acw, ["fund", "date"], "left")
-    fs2 = fund_sleeve_frame(t).select("fund", "date", F.col("fund_weight").alias("fund_w"))
-    x = x.join(fs2, ["fund", "date"], "left").join(cash, ["fund", "date"], "left")
-    cols = {"stock": "stock", "bond": "bond", "derivative": "derivative", "wealth": "wealth", "fund": "fund_w",
-            "cash": "cash"}
+    x = _cash(sheet_sums(Tables(spark, root))).withColumnRenamed("total", "cash")
+    x = x.withColumn("fund_w", F.col("all_funds") - F.col("money_funds"))
+    cols = {k: k for k in ALLOCATION_CLASSES} | {"fund": "fund_w"}
     for k, c in cols.items():
-        x = x.withColumn("w_" + k, F.greatest(F.coalesce(F.col(c), F.lit(0.0)), F.lit(0.0)))
+        x = x.withColumn("w_" + k, F.greatest(F.col(c), F.lit(0.0)))
     x = x.withColumn("w_other", F.greatest(1 - sum((F.col("w_" + k) for k in cols), F.lit(0.0)), F.lit(0.0)))
     names = ALLOCATION_CLASSES + ["other"]
     return x.select("fund", "date", F.explode(F.array(*[

@@ -17,6 +17,7 @@ Write modes:
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +37,13 @@ OUTPUTS: dict[str, tuple[Callable[..., DataFrame], str, list[str], list[str], li
     "asset_class_brinson": (holdings.asset_class_brinson, "upsert", ["fund", "date", "asset_class"], [], []),
     "daily_concentration_styles": (holdings.daily_concentration_styles, "upsert", ["fund", "date", "group"], [], []),
     "factor_attribution": (holdings.factor_attribution, "upsert", ["fund", "date", "portfolio", "part"], [], []),
-    "interval_top_holdings": (holdings.interval_top_holdings, "upsert", ["fund", "horizon", "list", "code"], [], []),
+    "interval_top_holdings": (holdings.interval_top_holdings, "snapshot", ["fund", "horizon", "list", "code"], [], ["fund"]),
     "rolling_timing_models": (nav_cleaning.rolling_timing_models, "upsert", ["fund", "month"], [], []),
     "fund_nav_cleaning": (nav_cleaning.fund_nav_cleaning, "snapshot", ["fund", "date"], [], ["fund"]),
     "fund_peer_rank": (peers.fund_peer_rank, "snapshot", ["fund", "horizon", "metric", "calc_month"],
                        ["value"], ["calc_month"]),
     "return_league_tables": (peers.return_league_tables, "upsert", ["fund", "period_type", "period"], [], []),
-    "account_return_labels": (peers.account_return_labels, "snapshot", ["account", "horizon", "metric"], [], []),
+    "account_return_labels": (peers.account_return_labels, "snapshot", ["account", "horizon", "metric"], [], ["account"]),
     "account_holding_labels": (positions.account_holding_labels, "upsert", ["account"], [], []),
     "account_dimension_sync": (reports.account_dimension_sync, "upsert", ["account"], [], []),
     "drawdown_curve": (account_metrics.drawdown_curve, "slices", ["date"], [], []),
@@ -79,6 +80,13 @@ def pending_months(stored: DataFrame | None, data: DataFrame, column: str = "cal
     return b.select(F.explode(seq).alias("month"))
 
 
+def job_parameters(job: Callable[..., DataFrame], given: list[str]) -> dict[str, object]:
+    """``name=value`` texts with numbers where the job's own defaults are numbers."""
+    known = inspect.signature(job).parameters
+    return {name: type(known[name].default)(value) if isinstance(known[name].default, (int, float)) else value
+            for name, value in (x.split("=", 1) for x in given)}
+
+
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="fundscope")
     sub = ap.add_subparsers(dest="cmd", required=True)
@@ -89,6 +97,5 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--param", action="append", default=[])
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"fundscope-{args.job}").getOrCreate()
-    params = dict(p.split("=", 1) for p in args.param)
     fn = ledger.trade_validation if args.job == "trade_validation" else OUTPUTS[args.job][0]
-    write(spark, args.job, fn(spark, args.root, **params), args.out)
+    write(spark, args.job, fn(spark, args.root, **job_parameters(fn, args.param)), args.out)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundscope.plans import holdings, positions
+from tests.conftest import d, weekdays
 
 
 def test_style_contributions_add_up(spark, data_dir):
@@ -41,9 +42,26 @@ def test_brinson_effects_sum_to_excess(spark, data_dir):
         assert r.allocation + r.selection == pytest.approx(r.excess, abs=1e-12)
 
 
-def test_brinson_hand_worked(spark):
-    wp, rp, wb, rb = 0.6, 0.10, 0.5, 0.08
-    assert (wp - wb) * rb + wb * (rp - rb) + (wp - wb) * (rp - rb) == pytest.approx(wp * rp - wb * rb)
+def test_attribution_hand_worked(spark, table_dir):
+    day = d("2021-01-04")
+    def quote(code, close):
+        return (code, day, "exch", close, 1.0, None, None, None, None)
+    root = table_dir({
+        "fund_holdings": [("f", "fund", day, "S1", 0.6, "stock", 1.0), ("f", "fund", day, "B1", 0.3, "bond", 1.0),
+                          ("IX0300", "index", day, "S1", 0.5, "stock", None), ("IX0300", "index", day, "S2", 0.5, "stock", None)],
+        "daily_quotes": [quote("S1", 1.1), quote("S2", 1.02), quote("IX0300", 1.05)],
+        "fund_nav": [], "securities": [], "security_classes": [], "trading_days": weekdays("2021-01-04", "2021-01-04"),
+        "factor_exposures": [(code, d("2020-12-31"), name, x) for code in ("S1", "S2") for name, x in (("country", 1.0), ("value", 0.5))],
+        "factor_returns": [(day, "country", "country", 0.02), (day, "value", "style", 0.01)]})
+
+    stock = next(r for r in holdings.asset_class_brinson(spark, root).collect() if r.asset_class == "stock")
+    assert (stock.allocation, stock.selection, stock.excess) == pytest.approx((-0.4 * 0.05, 0.6 * 0.05, 0.01))
+    found = {r["mode"]: (r.allocation, r.selection, r.interaction) for r in holdings.industry_brinson(spark, root).where("standard = 'sw'").collect()}
+    assert found["given"] == pytest.approx((-0.4 * 0.06, 0.04, -0.4 * 0.04))
+    assert found["scaled"] == pytest.approx((0.0, 0.6 * 0.04, 0.0))
+    parts = {(r.portfolio, r.part): r.value for r in holdings.factor_attribution(spark, root).collect()}
+    assert [parts["fund", x] for x in holdings.PARTS] == pytest.approx([0.06, 0.012, 0.003, 0.0, 0.045])
+    assert [parts["benchmark", x] for x in holdings.PARTS] == pytest.approx([0.06, 0.02, 0.005, 0.0, 0.035])
 
 
 def test_class_ratios_sum_to_one(spark, data_dir):

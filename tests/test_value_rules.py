@@ -77,3 +77,15 @@ def test_monthly_comparison_needs_a_gap_as_wide_as_both_deviations(spark, monkey
     assert found[1, "return"].verdict == "similar"
     assert found[2, "return"].verdict == "similar" and found[2, "return"].deviation is None
     assert (2, "volatility") not in found
+
+
+def test_allocation_counts_money_funds_as_cash(spark, table_dir):
+    def row(level1, level2, level3, code, weight):
+        return ("f", d("2021-01-05"), level1, level2, level3, code, code, None, weight, 0.0, 1.0)
+    root = table_dir({
+        "valuation_sheet": [row("1102", None, None, None, 0.5), row("1102", "01", "x", "S1", 0.5), row("1105", None, None, None, 0.3),
+                            row("1105", "01", "x", "M1", 0.1), row("1105", "01", "x", "F1", 0.2), row("1002", None, None, None, 0.05),
+                            row("3102", None, None, None, -0.1)],
+        "securities": [("M1", "SH", "money", "fund", None, None, None, None, False, True, None)]})
+    found = {x.asset_class: x.weight for x in valuation.asset_allocation_series(spark, root).collect()}
+    assert found == pytest.approx({"stock": 0.5, "bond": 0.0, "derivative": 0.0, "wealth": 0.0, "fund": 0.2, "cash": 0.15, "other": 0.15})
