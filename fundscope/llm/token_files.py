@@ -7,6 +7,7 @@ expanding what lies before.
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -25,7 +26,7 @@ SHARD_IDS = 1 << 20
 #: Times that pairs are counted and replaced, and pairs replaced each time.
 ROUNDS, PAIRS = 4, 4_000
 #: Words whose ids a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 END = 2
 SCHEMA = ("partition int, shard int, doc_ids array<long>, lengths array<long>, vocabulary int, sequence binary, "
           "rules binary, rule_lengths binary")
@@ -41,7 +42,8 @@ def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray,
         left, right = symbols[:-1], symbols[1:]
         slot = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(12)
         count = np.bincount(slot, minlength=1 << 20)
-        least = max(4, np.partition(count, -PAIRS)[-PAIRS])
+        slots = np.cumsum(np.bincount(count)[::-1])[::-1]  # with at least that count
+        least = max(4, np.flatnonzero(slots >= PAIRS)[-1])
         at = np.flatnonzero((count[slot] >= least) & (left != END) & (right != END))
         pairs, which, found = np.unique(left[at].astype(np.uint64) << np.uint64(32) | right[at], return_inverse=True, return_counts=True)
         best = np.argsort(-found, kind="stable")[:PAIRS]
@@ -95,24 +97,47 @@ def _stored(raw: bytes) -> np.ndarray:
 
 
 @cache
-def _tokenizer(name: str):
+def _tokenizer(name: str) -> tuple:
+    """The tokenizer, the number of characters behind each id, and the ids of words seen so far."""
     from tokenizers import Tokenizer
-    return Tokenizer.from_file(SparkFiles.get(name)), {}
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
+    tokenizer = Tokenizer.from_file(SparkFiles.get(name))
+    vocabulary, word_end = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    widths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+    for token, number in vocabulary.items():
+        widths[number] = len(token.removesuffix(word_end))
+    return tokenizer, widths, {}
+
+
+def encode_words(tokenizer, widths: np.ndarray, words: list[bytes]) -> list[bytes]:
+    """Ids of each word.
+
+    The words are encoded as one text and told apart by the characters behind their ids: as many as the word has bytes once it is
+    normalised.  Should an end not fall between two ids, they are encoded one by one.
+    """
+    text = b" ".join(words).decode("utf-8", "replace")
+    normal = words if text.isascii() or not tokenizer.normalizer else tokenizer.normalizer.normalize_str(text).encode().split(b" ")
+    raw = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    reached, ends = np.cumsum(widths[raw]), np.cumsum(list(map(len, normal)))
+    if len(normal) == len(words) and len(raw) and reached[-1] == ends[-1]:
+        cuts = np.searchsorted(reached, ends)
+        if (reached[cuts] == ends).all():
+            cuts, raw = (4 * cuts + 4).tolist(), raw.tobytes()
+            return [raw[begin:end] for begin, end in zip([0, *cuts], cuts, strict=False)]
+    return [np.array(x.ids, "<u4").tobytes()
+            for x in tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in words], add_special_tokens=False)]
 
 
 def _encode(name: str, text: str, by_word: bool) -> bytes:
-    tokenizer, known = _tokenizer(name)
+    tokenizer, widths, known = _tokenizer(name)
     if not by_word:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
     words = text.encode("utf-8", "surrogatepass").split()
-    found = list(map(known.get, words))
-    if None in found:
-        at = [i for i, x in enumerate(found) if x is None]
-        for i, x in zip(at, tokenizer.encode_batch_fast([words[i].decode("utf-8", "replace") for i in at], add_special_tokens=False), strict=True):
-            found[i] = np.array(x.ids, "<u4").tobytes()
-            if len(known) < REMEMBERED:
-                known[words[i]] = found[i]
-    return b"".join(found)
+    if len(known) > REMEMBERED:
+        known.clear()
+    if new := list(set(words).difference(known)):
+        known.update(zip(new, encode_words(tokenizer, widths, new), strict=True))
+    return b"".join(map(known.__getitem__, words))
 
 
 def _shards(name: str, by_word: bool) -> Callable:
@@ -195,5 +220,4 @@ def token_file_report(spark: SparkSession, root: str) -> DataFrame:
 
 def default_tokenizer() -> str:
     """The word-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
-    import os
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
