@@ -350,13 +350,13 @@ DAILY_COLUMNS = ["account", "code", "date", "dividend", "intraday_profit", "new_
                  "market_value", "holding_days", "turnover"]
 
 
-def _closes(t: Tables) -> DataFrame:
+def exchange_closes(t: Tables) -> DataFrame:
     return t.quotes("exch").where(F.col("close").isNotNull()).select("code", "date", "close")
 
 
 def _marked(t: Tables, state: DataFrame) -> DataFrame:
     """Mark the end-of-day lots of every row to the day's close (a missing close counts as cost)."""
-    x = state.join(_closes(t), ["code", "date"], "left")
+    x = state.join(exchange_closes(t), ["code", "date"], "left")
     close = F.col("close")
     has = close.isNotNull()
     ord_sign = F.signum(F.col("ord_vol"))

@@ -1,6 +1,9 @@
 """Run a job and write its result with the sink its output needs.
 
     python -m fundscope run <job> --root <input folder> --out <result folder> [--param name=value ...]
+    python -m fundscope close --root <input folder> --out <result folder> --until <day> [--since <day>]
+
+``close`` is the nightly ledger run, which goes on from the lots that the last one saved (:mod:`fundscope.plans.ledger_close`).
 
 Write modes:
 
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 
 from fundscope.plans import (account_metrics, holdings, ledger, nav_cleaning, peers, positions, reports, unit_nav,
                              valuation)
+from fundscope.plans.ledger_close import close_until
 from fundscope.sources.sinks import replace_slices, typed_result, upsert
 
 # job name -> (function, mode, keys or slice columns, decimal measures, scope)
@@ -34,6 +38,7 @@ OUTPUTS: dict[str, tuple[Callable[..., DataFrame], str, list[str], list[str], li
     "trade_ledger_daily": (ledger.trade_ledger_daily, "slices", ["date"], [], []),
     "holdings_attribution_daily": (holdings.holdings_attribution_daily, "upsert",
                                    ["fund", "date", "style_type", "style"], ["weight", "contribution"], []),
+    "style_box_attribution": (holdings.style_box_attribution, "upsert", ["fund", "date", "box"], ["weight", "contribution"], []),
     "asset_class_brinson": (holdings.asset_class_brinson, "upsert", ["fund", "date", "asset_class"], [], []),
     "daily_concentration_styles": (holdings.daily_concentration_styles, "upsert", ["fund", "date", "group"], [], []),
     "factor_attribution": (holdings.factor_attribution, "upsert", ["fund", "date", "portfolio", "part"], [], []),
@@ -95,7 +100,14 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--root", required=True)
     run.add_argument("--out", required=True)
     run.add_argument("--param", action="append", default=[])
+    close = sub.add_parser("close")
+    for name in ("--root", "--out", "--until"):
+        close.add_argument(name, required=True)
+    close.add_argument("--since")
     args = ap.parse_args(argv)
+    if args.cmd == "close":
+        close_until(SparkSession.builder.appName("fundscope-close").getOrCreate(), args.root, args.out, args.until, args.since)
+        return
     spark = SparkSession.builder.appName(f"fundscope-{args.job}").getOrCreate()
     fn = ledger.trade_validation if args.job == "trade_validation" else OUTPUTS[args.job][0]
     write(spark, args.job, fn(spark, args.root, **job_parameters(fn, args.param)), args.out)

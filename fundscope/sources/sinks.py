@@ -20,6 +20,11 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
 def versions(spark: SparkSession, table: str) -> list[int]:
     """Committed version numbers of a versioned table, ascending."""
     p, fs, jvm = _fs(spark, table)

@@ -64,6 +64,29 @@ def test_attribution_hand_worked(spark, table_dir):
     assert [parts["benchmark", x] for x in holdings.PARTS] == pytest.approx([0.06, 0.02, 0.005, 0.0, 0.035])
 
 
+def test_style_boxes_add_up_to_the_stocks(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    boxes = holdings.style_box_attribution(spark, root)
+    stock = holdings.holdings_attribution_daily(spark, root).where("style_type = 'asset_class' and style = 'stock'")
+    got = {(r[0], r[1]): r[2:] for r in boxes.groupBy("fund", "date").agg(F.sum("weight"), F.sum("contribution")).collect()}
+    want = {(r.fund, r.date): (r.weight, r.contribution) for r in stock.collect()}
+    assert want and set(got) == set(want)
+    assert all(got[key] == pytest.approx(x, abs=1e-9) for key, x in want.items())
+
+
+def test_style_boxes_hand_worked(spark, table_dir):
+    day, month = d("2021-01-04"), d("2020-12-31")
+    exposures = {"S1": (1.0, 3.0), "S2": (2.0, 1.0), "S3": (3.0, 2.0), "S4": (0.5, None)}
+    root = table_dir({
+        "fund_holdings": [("f", "fund", day, code, 0.1 * n, "stock", 1.0) for n, code in enumerate(exposures, 1)],
+        "daily_quotes": [("S1", day, "exch", 1.1, 1.0, None, None, None, None)], "fund_nav": [], "securities": [],
+        "trading_days": weekdays("2021-01-04", "2021-01-04"),
+        "factor_exposures": [(code, month, name, x) for code, both in exposures.items() for name, x in zip(("size", "book_to_price"), both, strict=True)]})
+    got = {r.box: (r.weight, r.contribution) for r in holdings.style_box_attribution(spark, root).collect()}
+    assert set(got) == {"small_value", "mid_growth", "large_balanced", "other"}
+    assert got["small_value"] == pytest.approx((0.1, 0.01)) and got["other"] == pytest.approx((0.4, 0.0))
+
+
 def test_class_ratios_sum_to_one(spark, data_dir):
     c = positions.account_class_allocation(spark, f"{data_dir}/sf0.001")
     for r in c.groupBy("account", "date").agg(F.sum("ratio").alias("s")).collect():
