@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.columns import div
 from fundscope.operators.topk import concentration, ranked_lists
-from fundscope.plans.dimensions import attach_rating, industry_dimension_frame, label_on_date
+from fundscope.plans.dimensions import attach_rating, code_return, industry_dimension_frame, label_on_date
+from fundscope.plans.holdings import bench_positions
 from fundscope.sources.tables import Tables, trimmed
 
 RATE_TYPES = ["treasury", "policy_bank", "local_government"]
@@ -64,6 +65,38 @@ def account_industry_allocation(spark: SparkSession, root: str) -> DataFrame:
     return ind.unionByName(board).groupBy("account", "date", "standard", "label").agg(F.sum("ratio").alias("ratio"))
 
 
+def account_industry_brinson(spark: SparkSession, root: str) -> DataFrame:
+    """Which industries earned or lost each account's excess return over the index, linked over the account's whole history.
+
+    Four books are compounded: the account's and the index's own, and each one's weights with the other's returns.  A day's industries
+    stay together in one row, so that each book's growth up to that day is found without joining back.
+    """
+    t = Tables(spark, root)
+    dim, days = industry_dimension_frame(t), day_totals(t).select("account", "date")
+    stocks = ratio_frame(t).where(F.col("asset_class") == "stock").select("account", "date", "code", "ratio")
+    returns = code_return(t).select("code", "date", F.coalesce("ret", F.lit(0.0)).alias("ret"))
+    own = (label_on_date(stocks.join(returns, ["code", "date"], "left").fillna(0.0, ["ret"]), dim, ["sw"])
+           .groupBy("account", "date", F.col("label").alias("industry"))
+           .agg(F.sum("ratio").alias("wp"), F.sum(F.col("ratio") * F.col("ret")).alias("cp")))
+    index = (label_on_date(bench_positions(t, days.select("date").distinct()).where(F.col("asset_class") == "stock"), dim, ["sw"])
+             .groupBy("date", F.col("label").alias("industry"))
+             .agg(F.sum("weight").alias("wb"), F.sum(F.col("weight") * F.col("ret")).alias("cb")))
+    both = (days.join(stocks.select("account").distinct(), "account", "left_semi").join(index, "date")
+            .join(own, ["account", "date", "industry"], "full").fillna(0.0, ["wp", "cp", "wb", "cb"]))
+    wp, wb = F.col("wp"), F.col("wb")
+    rp, rb = F.coalesce(div(F.col("cp"), wp), F.lit(0.0)), F.coalesce(div(F.col("cb"), wb), F.lit(0.0))
+    books = {"own": wp * rp, "index": wb * rb, "own_weights": wp * rb, "own_returns": wb * rp}
+    daily = both.select("account", "date", "industry", *[x.alias(name) for name, x in books.items()]).groupBy("account", "date").agg(
+        F.collect_list(F.struct("industry", *books)).alias("parts"), *[F.sum(name).alias(name) for name in books])
+    before = Window.partitionBy("account").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    grown = daily.select("account", "parts", *[F.coalesce(F.product(1 + F.col(name)).over(before), F.lit(1.0)).alias(name) for name in books])
+    linked = grown.withColumn("part", F.explode("parts")).groupBy("account", F.col("part.industry").alias("industry")).agg(*[
+        F.sum(F.col(f"part.{name}") * F.col(name)).alias(name) for name in books])
+    excess, allocation, selection = (F.col(x) - F.col("index") for x in ("own", "own_weights", "own_returns"))
+    return linked.select("account", "industry", excess.alias("excess"), allocation.alias("allocation"), selection.alias("selection"),
+                         (excess - allocation - selection).alias("interaction"))
+
+
 def _bond_attrs(t: Tables) -> DataFrame:
     return t.securities().where(F.col("category") == "bond").groupBy("code").agg(
         F.min("bond_type").alias("bond_type"), F.max(F.col("is_convertible").cast("int")).alias("conv"))

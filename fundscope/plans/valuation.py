@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions.columns import div, strip_one_leading_zero_upper
+from fundscope.operators.asof import asof_join
 from fundscope.operators.topk import concentration, ranked_lists
 from fundscope.plans.benchmark import benchmark_daily
 from fundscope.plans.dimensions import (attach_rating, bond_coupon_return_frame, industry_dimension_frame,
@@ -265,7 +266,6 @@ def benchmark_overlay(spark: SparkSession, root: str) -> DataFrame:
     dates = _sheet(t).select("fund", "date").distinct()
     closes = benchmark_daily(t).where(F.col("close").isNotNull()).select(F.col("date").alias("qd"), "close")
     # Map the distinct sheet dates (bounded by the calendar) to the latest close on or before them.
-    from fundscope.operators.asof import asof_join
     dd = dates.select("date").distinct().withColumn("_k", F.lit(0))
     m = asof_join(dd, closes.withColumn("_k", F.lit(0)), ["_k"], "date", "qd", ["close"]).select("date", "close")
     x = dates.join(m, "date", "left")
@@ -326,7 +326,8 @@ def _bond_rows(t: Tables) -> DataFrame:
     return _security_rows(t, "1103")
 
 
-def bond_cum_contribution_frame(t: Tables) -> DataFrame:
+def _bond_period_returns(t: Tables) -> DataFrame:
+    """Bond rows with ``p``, the bond's return since the fund's previous sheet date."""
     b = _bond_rows(t).join(_fund_dates(t), ["fund", "date"])
     r = bond_coupon_return_frame(t)
     # Each held row covers the quote dates in (previous sheet date, date]; sheets
@@ -335,7 +336,11 @@ def bond_cum_contribution_frame(t: Tables) -> DataFrame:
         .where(F.col("qd").isNotNull())
     p = (iv.join(r.select("code", F.col("date").alias("qd"), "r"), ["code", "qd"])
          .groupBy("fund", "code", "date").agg((F.product(1 + F.col("r")) - 1).alias("p")))
-    b = b.join(p, ["fund", "code", "date"], "left").withColumn("p", F.coalesce("p", F.lit(0.0)))
+    return b.join(p, ["fund", "code", "date"], "left").withColumn("p", F.coalesce("p", F.lit(0.0)))
+
+
+def bond_cum_contribution_frame(t: Tables) -> DataFrame:
+    b = _bond_period_returns(t)
     w = Window.partitionBy("fund", "code").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     b = b.withColumn("cum", F.product(1 + F.coalesce("weight", F.lit(0.0)) * F.col("p")).over(w) - 1)
     return attach_rating(b, t)
@@ -346,6 +351,37 @@ def bond_cum_contribution(spark: SparkSession, root: str) -> DataFrame:
     return bond_cum_contribution_frame(Tables(spark, root)).select("fund", "code", "date", "rating", "cum")
 
 
+def bond_class_return(spark: SparkSession, root: str) -> DataFrame:
+    """Return of each fund's bond book per valuation date: carry, effect of the yield change, and the rest.
+
+    Carry is the previous yield over the days passed; the yield change acts through the previous duration.  Both are 0 for
+    a bond that lacks a yield or duration.
+    """
+    t = Tables(spark, root)
+    b = _bond_period_returns(t).select("fund", "code", "date", "prev_date", F.coalesce("weight", F.lit(0.0)).alias("weight"), "p")
+    known = Window.partitionBy("code").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    bonds = t.securities().where(F.col("category") == "bond").select("code").distinct()
+    quotes = t.bond_quotes().join(bonds, "code", "left_semi").select(
+        "code", F.col("date").alias("qd"), *[F.last(c, ignorenulls=True).over(known).alias(c) for c in ("ytm", "duration")])
+    days = b.select("code", F.explode(F.array("date", "prev_date")).alias("day")).where("day is not null").distinct()
+    on = asof_join(days, quotes, ["code"], "day", "qd", ["ytm", "duration"])
+    b = (b.join(on.select("code", F.col("day").alias("date"), F.col("ytm").alias("y1")), ["code", "date"], "left")
+         .join(on.select("code", F.col("day").alias("prev_date"), F.col("ytm").alias("y0"), F.col("duration").alias("d0")), ["code", "prev_date"], "left"))
+    complete = F.col("y0").isNotNull() & F.col("y1").isNotNull() & F.col("d0").isNotNull()
+    carry = F.when(complete, F.col("y0") / 100 * F.datediff("date", "prev_date") / 365).otherwise(0.0)
+    rate = F.when(complete, -F.col("d0") * (F.col("y1") - F.col("y0")) / 100).otherwise(0.0)
+    parts = ["weight", "contribution", "carry", "rate"]
+    book = b.groupBy("fund", "date").agg(*[F.sum(x).alias(name) for name, x in zip(
+        parts, (F.col("weight"), F.col("weight") * F.col("p"), F.col("weight") * carry, F.col("weight") * rate), strict=True)])
+    first = book.groupBy("fund").agg(F.min("date").alias("first"))
+    x = (_fund_dates(t).select("fund", "date").join(first, "fund").where(F.col("date") >= F.col("first"))
+         .join(book, ["fund", "date"], "left").fillna(0.0, parts))
+    upto = Window.partitionBy("fund").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return x.select("fund", "date", "weight", div(F.col("contribution"), F.col("weight")).alias("ret"), "contribution", "carry", "rate",
+                    (F.col("contribution") - F.col("carry") - F.col("rate")).alias("rest"),
+                    (F.product(1 + F.col("contribution")).over(upto) - 1).alias("cum"))
+
+
 def bond_rating_type_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Bond weight per fund and valuation date by credit rating and by bond type."""
     t = Tables(spark, root)
