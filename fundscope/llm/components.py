@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the logarithm of the longest path.  Each round is written to the checkpoint folder; only a count and a checksum
     reach the driver.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
