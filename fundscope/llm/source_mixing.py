@@ -1,8 +1,8 @@
 """Mixing of sources to target weights by a low-discrepancy schedule.
 
-Each source's documents are shuffled, laid end to end and cut into blocks of equal words.  The mix is a row of slots; slot
-number i looks up the source at the i-th golden-ratio point on the cumulative weights, so that every stretch of the mix is near the
-targets, not only the whole.  A source's slots take its blocks in turn, and start over when it has no more.
+Each source's documents are shuffled, laid end to end and cut into blocks of equal words.  The mix is a row of slots.  Each source
+has slots at even distances, the first of source number i at the i-th golden-ratio point of one distance, so that every stretch of the
+mix is near the targets, not only the whole.  A source's slots take its blocks in turn, start over when it has no more, and end at its target.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fundscope.operators.materialize import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Slots of a schedule: a source's words come within a few slots of its target.
+#: Blocks that all documents are cut into, about; a source has one at least.
 SLOTS = 1 << 14
 #: Cells by which a source's shuffled documents, and the sources' stretches of the weights, are looked up.
 CELLS = 1 << 10
@@ -54,20 +54,19 @@ def _laid_out(docs: DataFrame, sources: DataFrame) -> DataFrame:
             .withColumn("begin", F.col("offset") + F.col("end") - F.col("size")).drop("cell", "end", "offset"))
 
 
-def _slots(sources: DataFrame, repeats: int) -> DataFrame:
-    """Slot, source number and block: which block of which source each slot of the mix takes."""
-    spark = sources.sparkSession
-    last = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    every = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    wanted = F.col("target") * F.col("blocks") / F.col("source_size")  # in blocks
-    stretches = (sources.where("target > 0").withColumn("wanted", wanted).withColumn("all", F.sum("wanted").over(every))
-                 .withColumn("high", F.sum("wanted").over(last) / F.col("all")).withColumn("low", F.col("high") - F.col("wanted") / F.col("all"))
-                 .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS)))))
-    points = (spark.range(2 * SLOTS + 2).withColumn("point", (F.col("id") + 1) * GOLDEN % 1).withColumn("cell", F.floor(F.col("point") * CELLS)))
-    return (points.join(stretches, "cell").where("point >= low AND point < high AND id < round(all)")
-            .withColumn("turn", F.row_number().over(Window.partitionBy("number").orderBy("id")) - 1)
-            .where(F.col("turn") < F.col("blocks") * repeats)
-            .select(F.col("id").alias("slot"), "number", (F.col("turn") % F.col("blocks")).alias("block")))
+def _slots(sources: DataFrame) -> DataFrame:
+    """Slot, source number, block and ``most``: which block of which source each slot takes, up to that many words of the source.
+
+    A source has as many slots as its goal needs, at even distances.  Slots are numbered by cell first, then within cells.
+    """
+    turns = (sources.where("goal > 0").withColumn("turns", F.expr("(goal * blocks + source_size - 1) div source_size"))
+             .withColumn("turn", F.explode(F.expr("sequence(0, turns - 1)")))
+             .withColumn("place", (F.col("turn") + F.col("number") * GOLDEN % 1) / F.col("turns")).withColumn("cell", F.floor(F.col("place") * CELLS)))
+    before = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = turns.groupBy("cell").count().select("cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    return (turns.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("place", "number"))).join(cells, "cell")
+            .select((F.col("offset") + F.col("rank") - 1).alias("slot"), "number", (F.col("turn") % F.col("blocks")).alias("block"),
+                    F.expr("goal - turn div blocks * source_size").alias("most")))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), repeats: int = 3) -> tuple[DataFrame, DataFrame]:
@@ -85,7 +84,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), repeats: int =
     every = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sources = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeats)
     block_words = F.greatest(F.sum("source_size").over(every) / SLOTS, F.lit(1.0))
-    sources = materialize(sources.withColumn("blocks", F.greatest(F.round(F.col("source_size") / block_words), F.lit(1.0)).cast("long")))
+    # Whole words, rounded so that the sum of all sources stays.
+    so_far = F.sum("target").over(Window.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sources = materialize(sources.withColumn("blocks", F.greatest(F.round(F.col("source_size") / block_words), F.lit(1.0)).cast("long"))
+                          .withColumn("until", F.round(so_far).cast("long"))
+                          .withColumn("goal", F.least(F.col("until") - F.lag("until", 1, 0).over(Window.orderBy("number")), F.col("source_size") * repeats)).drop("until"))
     placed = materialize(_laid_out(sized, sources))
 
     # Block b of a source holds its words from floor(b * size / blocks) on.
@@ -93,7 +96,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), repeats: int =
              .withColumn("block", F.explode(F.expr("sequence(greatest(begin * blocks div source_size - 1, 0), least((begin + size) * blocks div source_size + 1, blocks - 1))")))
              .withColumn("low", F.expr("greatest(begin, block * source_size div blocks)"))
              .withColumn("high", F.expr("least(begin + size, (block + 1) * source_size div blocks)")).where("low < high"))
-    schedule = (parts.join(_slots(sources, repeats), ["number", "block"])
+    schedule = (parts.join(_slots(sources), ["number", "block"])
+                .withColumn("high", F.least("high", "most")).where("low < high")
                 .select("slot", "doc_id", "source", "order", "number", "begin", (F.col("low") - F.col("begin")).alias("from_word"), (F.col("high") - F.col("low")).alias("n_words")))
     taken = schedule.groupBy("number", "begin").agg(F.sum("n_words").alias("taken"))
     report = (placed.join(sources.select("number", "source_size", "target"), "number")
