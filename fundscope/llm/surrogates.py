@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same kind and format.
 
 A surrogate follows from a secret key and the value alone, so one person's address or number reads alike in all documents.  Values that
-would share a surrogate, or get one that is a real value of the corpus, try again until all differ.  All of it is Spark SQL.
+would share a surrogate, or get one that is a real value of the corpus, try again until all differ.  Given and family names count one by
+one, without title, so that all forms of a person's name stay forms of one name.  All of it is Spark SQL.
 """
 
 from __future__ import annotations
@@ -19,16 +20,37 @@ KINDS = {
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "card": r"(?<!\d)\d{4}(?:[\x20-]?\d{4}){2}[\x20-]?\d{1,7}(?!\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
-    "name": rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.?\x20\p{{Lu}}\p{{Ll}}+(?:\x20\p{{Lu}}\p{{Ll}}+)?",
 }
 PERSONAL = "|".join(f"(?:{x})" for x in KINDS.values())
-#: Given names and family names by script and gender; the numbers of both are powers of two.
+TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES})\.?\x20"
+NAME_PART = r"\p{Lu}\p{Ll}+"
+#: Where a person is named in full or with a title.  The parts of such a name are then replaced wherever they stand in the text.
+NAMED = rf"(?<!\p{{L}}){TITLE}{NAME_PART}(?:\x20{NAME_PART})?"
+#: Names and initials by script and sort: f and m given names of women and men, i initials, s family names; the numbers of all are powers of two.
 NAMES = {
-    ("latin", "female"): "Anna Clara Elena Julia Laura Maria Nora Sofia", ("latin", "male"): "Adam Daniel David Jonas Leon Martin Paul Simon",
-    ("cyrillic", "female"): "Анна Вера Елена Ирина Мария Нина Ольга София", ("cyrillic", "male"): "Антон Борис Виктор Иван Лев Павел Роман Юрий",
-    ("latin", "family"): "Adler Baker Carter Duval Ebner Fischer Garcia Hansen Keller Lopez Martin Novak Perez Richter Silva Weber",
-    ("cyrillic", "family"): "Белов Волков Громов Дроздов Ершов Жуков Зимин Климов Лебедев Морозов Новиков Орлов Павлов Соколов Титов Юдин",
+    ("latin", "f"): "Anna Clara Elena Julia Laura Maria Nora Sofia", ("latin", "m"): "Adam Daniel David Jonas Leon Martin Paul Simon",
+    ("cyrillic", "f"): "Анна Вера Елена Ирина Мария Нина Ольга София", ("cyrillic", "m"): "Антон Борис Виктор Иван Лев Павел Роман Юрий",
+    ("latin", "s"): "Adler Baker Carter Duval Ebner Fischer Garcia Hansen Keller Lopez Martin Novak Perez Richter Silva Weber",
+    ("cyrillic", "s"): "Белов Волков Громов Дроздов Ершов Жуков Зимин Климов Лебедев Морозов Новиков Орлов Павлов Соколов Титов Юдин",
+    ("latin", "i"): "A B C D E F G H J K L M N P R S", ("cyrillic", "i"): "А Б В Г Д Е И К Л М Н О П Р С Т",
 }
+#: Begins the value of a name part: its sort.
+SORT = "^[fims]\x20"
+
+
+def _named(text: Column) -> Column:
+    """Word and sort of each part of the names in ``text``, in order and without repeats."""
+    def parts(name: Column) -> Column:
+        words = F.regexp_extract_all(F.regexp_replace(name, f"^{TITLE}", ""), F.lit(NAME_PART), F.lit(0))
+        given = F.when(name.rlike(rf"^(?:{FEMALE_TITLES})(?!\p{{L}})"), "f").otherwise("m")
+        return F.transform(words, lambda word, i: F.struct(word.alias("word"), F.when(i == F.size(words) - 1, "s").when(word.endswith("."), "i").otherwise(given).alias("sort")))
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(NAMED), F.lit(0)), parts))))
+
+
+def _pattern(named: Column) -> Column:
+    """Expression for all personal data of a text with these name parts, longer parts before those that they begin with."""
+    words = F.transform(F.reverse(named), lambda x: F.when(x["word"].endswith("."), F.concat(F.substring(x["word"], 1, 1), F.lit(r"\."))).otherwise(F.concat(x["word"], F.lit(r"(?![\p{L}\p{M}])"))))
+    return F.when(F.size(named) > 0, F.concat(F.lit(PERSONAL + r"|(?<![\p{L}\p{M}])(?:"), F.array_join(F.array_distinct(words), "|"), F.lit(")"))).otherwise(PERSONAL)
 
 
 def _like(value: Column, digest: Column) -> Column:
@@ -41,17 +63,13 @@ def _like(value: Column, digest: Column) -> Column:
 
 
 def _name(value: Column, digest: Column, turn: int) -> Column:
-    """Title as it was, names of the same gender and script; after the first tries family names are doubled or more."""
-    def pick(script: str, sort: str, at: int) -> Column:
+    """A name part of the same sort and script; after the first try it is doubled or more."""
+    def of(script: str, sort: str) -> Column:
         names = NAMES[script, sort].split()
-        return F.get(F.array(*map(F.lit, names)), F.conv(F.substring(digest, at, 4), 16, 10).cast("int") % len(names))
-    title, gender = F.regexp_extract(value, r"^\S+", 0), value.rlike(f"^(?:{FEMALE_TITLES})\\b")
-    full = value.rlike(r"^\S+ \S+ \S+$")
-
-    def of(script: str) -> Column:
-        given = F.when(gender, pick(script, "female", 1)).otherwise(pick(script, "male", 1))
-        return F.concat_ws(" ", title, F.when(full, given), F.concat_ws("-", *(pick(script, "family", 5 + 4 * k) for k in range(1 + min(turn // 2, 12)))))
-    return F.when(value.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
+        picks = (F.get(F.array(*map(F.lit, names)), F.conv(F.substring(digest, 1 + 4 * k, 4), 16, 10).cast("int") % len(names)) for k in range(1 + min(turn, 12)))
+        return F.concat(F.concat_ws("." if sort == "i" else "-", *picks), F.lit("." if sort == "i" else ""))
+    cyrillic = value.rlike(r"\p{IsCyrillic}")
+    return F.coalesce(*(F.when(value.startswith(sort) & (cyrillic if script == "cyrillic" else ~cyrillic), of(script, sort)) for script, sort in NAMES))
 
 
 def surrogate(value: Column, key: str, turn: int) -> Column:
@@ -60,18 +78,21 @@ def surrogate(value: Column, key: str, turn: int) -> Column:
     byte = [F.conv(F.substring(digest, 2 * k + 1, 2), 16, 10).cast("int") for k in range(4)]
     local = F.concat(_like(F.substring_index(value, "@", 1), digest), F.substring(F.translate(digest, "abcdef", "012345"), 1, 3 * turn))
     return (F.when(value.contains("@"), F.concat(local, F.lit("@example."), F.get(F.array(*map(F.lit, ("com", "net", "org"))), byte[0] % 3)))
-            .when(value.rlike(r"^\p{L}"), _name(value, digest, turn))
+            .when(value.rlike(SORT), _name(value, digest, turn))
             .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), F.concat_ws(".", *(b % 254 + 1 for b in byte)))
             .otherwise(_like(value, digest)))
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:
-    """value and surrogate for each distinct ``value``; no two surrogates are equal, and none is a value itself."""
+    """value and surrogate for each distinct ``value``; no two surrogates are equal, and none is a value itself.
+
+    Name parts begin with their sort and a space, which the surrogate leaves out.
+    """
     left, done, turn = materialize(values.select("value").distinct()), None, 0
-    every = left
+    every, real = left, left.select(F.regexp_replace("value", SORT, "").alias("surrogate"))
     while not left.isEmpty():
         tried = left.withColumn("surrogate", surrogate(F.col("value"), key, turn))
-        free = tried.join(every.select(F.col("value").alias("surrogate")), "surrogate", "left_anti")
+        free = tried.join(real, "surrogate", "left_anti")
         if done is not None:
             free = free.join(done.select("surrogate"), "surrogate", "left_anti")
         won = materialize(free.groupBy("surrogate").agg(F.min("value").alias("value")).select("value", "surrogate"))
@@ -84,14 +105,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, text with surrogates in place of personal data, and n_replaced.
 
     ``docs`` has doc_id and text; other columns are ignored.  Mail addresses, phone, card and social security numbers, network addresses and
-    names after a title are replaced; everything else stays as it is, a null text too.  Equal values get equal surrogates in all documents.  Each input row gives a row.
+    names after a title are replaced, and the parts of these names wherever else the text has them; everything else stays as it is, titles and a
+    null text too.  Equal values get equal surrogates in all documents; each part of a name is a value.  Each input row gives a row.
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_key"))
-    found = materialize(texts.select("text_key", F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)).alias("found"))
-                        .where("size(found) > 0").select("text_key", F.posexplode("found").alias("at", "value")).distinct())
+    texts = texts.withColumn("named", _named(F.col("text"))).withColumn("pattern", _pattern(F.col("named")))
+
+    def value(match: Column) -> Column:
+        sort = F.get(F.filter("named", lambda x: x["word"] == match), F.lit(0))["sort"]  # a given name first, if it is a family name too
+        return F.coalesce(F.concat(sort, F.lit(" "), match), match)
+    found = materialize(texts.select("text_key", "named", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("found"))
+                        .where("size(found) > 0").select("text_key", F.posexplode(F.transform("found", value)).alias("at", "value")).distinct())
     chosen = (found.join(surrogates(found, key), "value").groupBy("text_key")
               .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "surrogate"))), lambda x: x["surrogate"]).alias("chosen")))
-    rebuilt = F.array_join(F.zip_with(F.split("text", PERSONAL, -1), F.col("chosen"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+    rebuilt = F.array_join(F.zip_with(F.split("text", F.col("pattern"), -1), F.col("chosen"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     return texts.join(chosen, "text_key", "left").select(
         "doc_id", F.when(F.col("chosen").isNull(), F.col("text")).otherwise(rebuilt).alias("text"), F.coalesce(F.size("chosen"), F.lit(0)).alias("n_replaced"))
 
