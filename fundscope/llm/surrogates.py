@@ -12,37 +12,54 @@ from pyspark.sql import functions as F
 
 from fundscope.operators.materialize import materialize
 
-FEMALE_TITLES, MALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Señora|Госпожа", "Mr|Herr|Monsieur|Señor|Господин"
+#: Titles that tell no gender come last.
+FEMALE_TITLES, MALE_TITLES, OTHER_TITLES = "Mrs|Ms|Miss|Frau|Mme|Señora|Госпожа", "Mr|Herr|Monsieur|Señor|Господин", "Dr|Professor|Prof"
+#: Common given names, by which a full name is found without a title.
+WOMEN = ("Mary|Patricia|Jennifer|Linda|Elizabeth|Barbara|Susan|Jessica|Sarah|Karen|Lisa|Nancy|Betty|Margaret|Sandra|Ashley|Emily|Kimberly|Donna|Michelle|Carol|Amanda|"
+         "Melissa|Deborah|Stephanie|Rebecca|Laura|Helen|Sharon|Cynthia|Kathleen|Amy|Angela|Anna|Emma|Nicole|Samantha|Katherine|Christine|Rachel|Maria|Julia|Jane|Alice|"
+         "Sofia|Olga|Ursula|Monika|Sabine|Carmen|Isabel|Lucía|Анна|Мария|Елена|Ольга|Наталья|Татьяна|Екатерина|Светлана|Ирина|Юлия")
+MEN = ("James|Robert|John|Michael|David|William|Richard|Joseph|Thomas|Charles|Christopher|Daniel|Matthew|Anthony|Donald|Steven|Paul|Andrew|Joshua|Kenneth|Kevin|Brian|"
+       "George|Timothy|Ronald|Edward|Jason|Jeffrey|Ryan|Jacob|Gary|Nicholas|Eric|Jonathan|Stephen|Larry|Justin|Scott|Brandon|Benjamin|Samuel|Gregory|Patrick|Frank|"
+       "Alexander|Jack|Peter|Hans|Klaus|Jürgen|Wolfgang|Juan|Carlos|José|Luis|Pedro|Александр|Сергей|Владимир|Дмитрий|Андрей|Алексей|Иван|Михаил|Николай")
 #: What counts as personal data, the first that fits.  Runs are possessive and begin at their first character, so that long words cost no more than their length.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "phone": r"(?:\+\d{1,3}\x20?)?\(\d{2,4}\)\x20?\d{3}[\x20-]?\d{4}(?!\d)|(?<![\d+])\+\d{1,3}(?:[\x20-]\d{2,4}){2,4}(?!\d)",
+    "phone": r"(?:\+?\d{1,3}[\x20.-]?)?\(\d{2,4}\)\x20?\d{3}[\x20.-]?\d{4}(?!\d)|(?<![\d+])\+\d{1,3}(?:[\x20.-]\d{2,4}){2,4}(?!\d)|(?<![\w+])\+\d{8,15}(?!\d)"
+             r"|(?<![\w.+-])(?:\+?1[\x20.-])?\d{3}[\x20.-]\d{3}[\x20.-]\d{4}(?!\w|[.-]\d)|(?<![\w.,+$€£#/=-])1?[2-9]\d{2}[2-9]\d{6}(?!\w|[.,-]\d)",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "card": r"(?<!\d)\d{4}(?:[\x20-]?\d{4}){2}[\x20-]?\d{1,7}(?!\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
 }
 PERSONAL = "|".join(f"(?:{x})" for x in KINDS.values())
-TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES})\.?\x20"
-NAME_PART = r"\p{Lu}\p{Ll}+"
+TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.?[\x20\xA0]"
+NAME_PART = r"(?:\p{Lu}['’])?+\p{Lu}[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+|\p{Lu}\."
+#: Capitalised words that end a name, as in headlines, and small words within names.
+NO_NAME = r"(?!(?:The|And|Or|Of|In|On|At|To|For|From|With|By|But|He|She|It|We|They|You|Is|Was|Has|Had|Will|Goes|Says|Said|Who|When|Where|Street|Road|Avenue|University|Inc|Ltd)(?!\p{L}))"
+SMALL = r"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|bin|ibn|al|el|y)[\x20\xA0])*+"
+INITIALS = r"(?:\p{Lu}\.[\x20\xA0]?)*+"
+FULL_PART = rf"{INITIALS}{SMALL}{NO_NAME}(?:{NAME_PART.removesuffix(r'|\p{Lu}\.')})"
 #: Where a person is named in full or with a title.  The parts of such a name are then replaced wherever they stand in the text.
-NAMED = rf"(?<!\p{{L}}){TITLE}{NAME_PART}(?:\x20{NAME_PART})?"
-#: Names and initials by script and sort: f and m given names of women and men, i initials, s family names; the numbers of all are powers of two.
+NAMED = rf"(?<![\p{{L}}\p{{M}}])(?=\p{{Lu}})(?:{TITLE}|(?=(?:{WOMEN}|{MEN})[\x20\xA0]{FULL_PART})){FULL_PART}(?:[\x20\xA0]{FULL_PART}){{0,3}}"
+#: Names and initials by script and sort: f, m and n given names of women, men and both, i initials, s family names; the numbers of all are powers of two.
 NAMES = {
     ("latin", "f"): "Anna Clara Elena Julia Laura Maria Nora Sofia", ("latin", "m"): "Adam Daniel David Jonas Leon Martin Paul Simon",
     ("cyrillic", "f"): "Анна Вера Елена Ирина Мария Нина Ольга София", ("cyrillic", "m"): "Антон Борис Виктор Иван Лев Павел Роман Юрий",
+    ("latin", "n"): "Alex Chris Jamie Kim Robin Sam Taylor Toni", ("cyrillic", "n"): "Валя Женя Саша Слава",
     ("latin", "s"): "Adler Baker Carter Duval Ebner Fischer Garcia Hansen Keller Lopez Martin Novak Perez Richter Silva Weber",
     ("cyrillic", "s"): "Белов Волков Громов Дроздов Ершов Жуков Зимин Климов Лебедев Морозов Новиков Орлов Павлов Соколов Титов Юдин",
     ("latin", "i"): "A B C D E F G H J K L M N P R S", ("cyrillic", "i"): "А Б В Г Д Е И К Л М Н О П Р С Т",
 }
 #: Begins the value of a name part: its sort.
-SORT = "^[fims]\x20"
+SORT = "^[fimns]\x20"
 
 
 def _named(text: Column) -> Column:
     """Word and sort of each part of the names in ``text``, in order and without repeats."""
     def parts(name: Column) -> Column:
         words = F.regexp_extract_all(F.regexp_replace(name, f"^{TITLE}", ""), F.lit(NAME_PART), F.lit(0))
-        given = F.when(name.rlike(rf"^(?:{FEMALE_TITLES})(?!\p{{L}})"), "f").otherwise("m")
+        def has(one_of: str) -> Column:
+            return name.rlike(rf"^(?:(?:{OTHER_TITLES})\.?[\x20\xA0])?(?:{one_of})(?!\p{{L}})")
+        given = F.when(has(f"{FEMALE_TITLES}|{WOMEN}"), "f").when(has(f"{MALE_TITLES}|{MEN}"), "m").otherwise("n")
         return F.transform(words, lambda word, i: F.struct(word.alias("word"), F.when(i == F.size(words) - 1, "s").when(word.endswith("."), "i").otherwise(given).alias("sort")))
     return F.array_sort(F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(NAMED), F.lit(0)), parts))))
 
@@ -105,7 +122,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, text with surrogates in place of personal data, and n_replaced.
 
     ``docs`` has doc_id and text; other columns are ignored.  Mail addresses, phone, card and social security numbers, network addresses and
-    names after a title are replaced, and the parts of these names wherever else the text has them; everything else stays as it is, titles and a
+    names after a title or with a common given name are replaced, and the parts of these names wherever else the text has them; everything else stays as it is, titles and a
     null text too.  Equal values get equal surrogates in all documents; each part of a name is a value.  Each input row gives a row.
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_key"))
