@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)((?>[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*+)([^>]*+)>""", re.S)
 SPACE = re.compile(r"[ \t\n\r\f]+")
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]++)))?""")
+MAY_HIDE = re.compile(r"hidden|style", re.I)
 COLSPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.I)
 
 #: Elements without an end tag, and those whose content is no markup and not shown.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 RAW = {"script", "style", "template", "noscript", "iframe", "object", "svg", "title"}
+#: What can stand in a head; anything else ends it.
+IN_HEAD = {"base", "head", "html", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements set apart by an empty line, and those that only begin a new line.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "hr", "form"}
 LINES = {"address", "article", "aside", "body", "caption", "dd", "details", "div", "dt", "fieldset", "figcaption", "footer", "header", "html",
@@ -27,7 +30,6 @@ IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
     "thead": ({"thead", "tbody", "tfoot"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
-    "body": ({"head"}, set()),
 } | {tag: ({"p"}, {"td", "th", "li", "div", "table", "button"}) for tag in (SPACED | LINES) - {"li", "dt", "dd", "option", "tr", "body", "html", "caption"}}
 
 
@@ -82,13 +84,33 @@ def _table(rows: list[list[list[str]]]) -> list[str]:
     return out
 
 
+def _hides(attributes: str) -> bool:
+    """Whether the attributes of a start tag hide its element."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    rules = (x.partition(":") for x in unescape(values.get("style", "")).lower().split(";"))
+    style = {name.strip(): value.partition("!")[0].strip() for name, _, value in rules}
+    return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 class Renderer:
     """Builds the tree one open path at a time and lays out each element when it ends; nesting costs no recursion."""
 
     def __init__(self) -> None:
         self.open = [Element("", True, Page())]
+        self.head = 0
+
+    def end_head(self) -> None:
+        if 0 < self.head < len(self.open) and self.open[self.head].tag == "head":
+            self.end_to(self.head)
+        self.head = 0
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.head and tag not in IN_HEAD:
+            self.end_head()
         if tag in IMPLIED:
             self.end_within(*IMPLIED[tag])
         if tag in ("td", "th") and self.open[-1].tag != "tr":
@@ -100,10 +122,12 @@ class Renderer:
             top.page.end_line(keep=True)
         if tag in VOID:
             return
-        shown = top.shown and tag not in RAW and tag != "head" and not (attributes and HIDDEN.search(attributes))
+        shown = top.shown and tag not in RAW and tag != "head" and not _hides(attributes)
         element = Element(tag, shown, Page() if tag in ("table", "td", "th", "li", "pre") else top.page)
         if tag in ("td", "th") and (span := COLSPAN.search(attributes)):
             element.items = max(0, int(span[1]) - 1)
+        if tag == "head":
+            self.head = len(self.open)
         self.open.append(element)
 
     def end_within(self, tags: set[str], barriers: set[str]) -> None:
@@ -151,6 +175,8 @@ class Renderer:
                 parent.page.end_line(tag in SPACED)
 
     def text(self, raw: str) -> None:
+        if self.open[-1].tag == "head" and SPACE.sub("", raw):
+            self.end_head()
         top = self.open[-1]
         if not raw or not top.shown:
             return
@@ -178,7 +204,7 @@ def visible_text(html: str) -> str:
         elif tag in RAW and not (found[3] or found[6] or "").endswith("/"):
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = close.end() if close else size
-        else:
+        elif tag != "svg":  # one that closes itself holds nothing
             renderer.start(tag, found[3] or found[6] or "")
     renderer.text(html[at:])
     renderer.end_to(1)
