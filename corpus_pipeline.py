@@ -11,6 +11,11 @@ from fundscope.llm import decontamination, near_dedup, quality_rules, source_mix
 from fundscope.session import checkpoint_dir
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Documents with a key of id and text, by which rows that share an id, or have none, are told apart."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the fixed limits and the learned quality rules."""
     judged = quality_rules.judge(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -18,14 +23,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and all that have no near-duplicate."""
-    return docs.join(near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates, and all that have no near-duplicate; repeated rows once."""
+    keyed = _with_row_key(docs)
+    groups = near_dedup.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("first")
+    kept = keyed.select("doc_id", "row_key").join(groups, "row_key").groupBy("component_id").agg(first).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a ten-word passage of a benchmark item."""
-    _, spans = decontamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(spans.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_row_key(docs)
+    _, spans = decontamination.find_passages(keyed.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(spans.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
