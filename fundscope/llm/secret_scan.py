@@ -18,14 +18,17 @@ BASE_RULES = [
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
+#: A private key up to its END line or, without one, with the headers and lines of base64 that follow.  Line ends may be escaped.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+               r"|(?:(?:(?:\s|\\[nr])++[A-Za-z-]++:\x20[^\n\\]*+){0,4}(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{40,}+)++(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]++(?=\s*$|\x20*[\r\n\\]))?)?)")
 #: Formats of well-known credentials, found besides.
 MORE_RULES = [
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
+    ("private_key", PRIVATE_KEY, 0, 0),
     ("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 0),
     ("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 0),
     ("cloud_key", r"AIza[A-Za-z0-9_-]{35}", 0, 0),
     ("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 0),
-    ("url_login", r"://[^\s:/@]{1,64}:[^\s:/@]{1,64}@", 0, 0),
+    ("url_login", r"://[^\s:/@]++:[^\s:/@]++@", 0, 0),
 ]
 Rules = list[tuple[str, str, int, int]]
 
