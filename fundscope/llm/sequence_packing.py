@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fundscope.llm.byte_level import byte_level_encoder
 
 #: Ids that are packed together, at least one document.
-BLOCK_IDS = 1 << 23
+BLOCK_IDS = 1 << 24
 #: Characters encoded at a time.
 ENCODED_CHARS = 1 << 20
 #: Steps towards the least squares.
@@ -48,11 +48,16 @@ def repeat_counts(histogram: np.ndarray, filling: np.ndarray) -> np.ndarray:
 
     Multiplicative steps: each keeps every number positive and lowers the squared difference.
     """
-    counts, flat, wanted = np.ones(len(filling)), filling.ravel(), histogram[filling].sum(axis=1)
+    columns, counts = [np.ascontiguousarray(column) for column in filling.T], np.ones(len(filling))
+
+    def gathered(values: np.ndarray) -> np.ndarray:
+        return sum(values[column] for column in columns)
+
+    wanted = gathered(histogram)
     for _ in range(STEPS):
-        used = np.bincount(flat, np.repeat(counts, 3), minlength=len(histogram))
+        used = sum(np.bincount(column, counts, minlength=len(histogram)) for column in columns)
         used[0] = 0
-        counts *= wanted / used[filling].sum(axis=1)
+        counts *= wanted / gathered(used)
     return counts
 
 
