@@ -48,7 +48,8 @@ KD = ["account", "code", "date"]
 STREAMS = ["ordinary_buy", "ordinary_sell"] + [p for p, _, _ in LOT_POOLS]
 
 
-def _reason() -> Column:
+def rule_broken() -> Column:
+    """The first rule that a trade breaks, or null."""
     f, v = F.col("flag"), F.col("volume")
     bad_volume = (((f == SELL) & (v >= 0)) | (f.isin(BUY, *GRANT_FLAGS) & (v <= 0)) | ((f == DIVIDEND) & (v != 0)))
     return (F.when(~f.isin(VALID_FLAGS) | f.isNull(), "unknown_flag").when(F.col("price").isNull(), "null_price")
@@ -67,7 +68,7 @@ def validate_trades(trades: DataFrame) -> DataFrame:
     # the first by content stays eligible.
     w = Window.partitionBy("seq").orderBy(*TRADE_COLUMNS)
     g = g.withColumn("_first", F.row_number().over(w) == 1)
-    primary = g.withColumn("reason", F.when(~F.col("_first"), F.lit("duplicate")).otherwise(_reason()))
+    primary = g.withColumn("reason", F.when(~F.col("_first"), F.lit("duplicate")).otherwise(rule_broken()))
     copies = (g.where(F.col("_n") > 1)
               .withColumn("_c", F.explode(F.array_repeat(F.lit(1), (F.col("_n") - 1).cast("int"))))
               .withColumn("reason", F.lit("duplicate")))

@@ -1,112 +1,117 @@
 """Trade ledger kept current from trades arriving as a stream in booking order.
 
-Each micro-batch (``foreachBatch``):
-
-1. drops rows whose seq is already stored and appends the rest to the
-   accumulated trade table (so a replayed batch adds nothing);
-2. finds the (account, code) keys the batch touches -- a late trade
-   restates its key from its date on;
-3. recomputes those keys' ledger and rewrites only the result buckets that
-   hold them: the result table is partitioned by a hash bucket of
-   (account, code), the touched buckets' other keys are kept, and the new
-   bucket contents replace the old ones by dynamic partition overwrite.
-
-The rows to write are materialised (reliable checkpoint) before the
-overwrite, so the job never reads a folder it is replacing; rewriting the
-same buckets with the same rows makes a replayed batch harmless, and the
-streaming checkpoint records progress, so a restart resumes after the last
-committed batch.
+Spark's keyed state holds, for each account and security, its trades by month and the lots that were open when each month began.
+New trades are booked onto the lots of their month, and a late trade restates its key from its date on: months before it are neither read nor
+computed again, so the work of a batch depends on how late its trades are, not on the length of the history.  A seq that is already in its
+month is a repeated delivery and changes nothing.
+
+The stream appends one row per key and trade day, with a revision that grows when a day is restated.  Days without trades and
+closes are added when the ledger is read, so open positions follow new quotes without any new trade.  State, progress and committed files
+belong to the checkpoint: a restart goes on after the last committed batch.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from fundscope.operators.materialize import materialize
-from fundscope.plans.ledger import TRADE_COLUMNS, Ledger, ledger_daily, valid_trades
+from fundscope.plans.ledger import KD, LOT_POOLS, Ledger, ledger_daily, rule_broken
+from fundscope.session import checkpoint_dir
 from fundscope.sources.tables import SCHEMAS, Tables
+from fundscope.streaming.lot_book import ORDINARY, LotBook, Trade
 from fundscope.streaming.source import stream_reader
 
 KEYS = ["account", "code"]
-BUCKETS = 64
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64(*KEYS), F.lit(BUCKETS)).cast("int").alias("bucket")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def read_ledger(spark: SparkSession, state: str) -> DataFrame:
-    """The current ledger table written by the stream."""
-    return spark.read.parquet(f"{state}/ledger").drop("bucket")
-
-
-def _parts(spark: SparkSession, folder: str, below: int) -> list[str]:
-    """Committed batch folders ``batch=<id>`` under ``folder`` with id < below."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and int(name[6:]) < below and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")):
-            out.append(f"{folder}/{name}")
-    return out
-
-
-def _process(spark: SparkSession, root: str, state: str, batch: DataFrame, batch_id: int) -> None:
+POOLS = [pool for pool, _, _ in LOT_POOLS]
+LOTS = "lots array<struct<pool: string, day: int, seq: long, cost: double, volume: long>>"
+TRADES = "trades array<struct<day: int, time: long, seq: long, flag: string, price: double, volume: long>>"
+MEASURES = ["dividend", "intraday_profit", "turnover", *(f"{pool}_profit" for pool in (*POOLS, ORDINARY)), "ord_cost", "ord_dn",
+            *(f"{part}__{pool}" for pool in POOLS for part in ("open_cost", "open_dn", "prev_cost"))]
+UNITS = ["ord_vol", *(f"{part}__{pool}" for pool in POOLS for part in ("open_units", "prev_units"))]
+DAY_STATE = ", ".join(["account long, code string, day int, revision int", *(f"{name} double" for name in MEASURES), *(f"{name} long" for name in UNITS)])
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+class LotKeeper(StatefulProcessor):
+    """Books the trades of one account and security onto its lots."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.months = handle.getMapState("months", "month int", f"previous int, {LOTS}, {TRADES}")
+        self.latest = handle.getValueState("latest", f"month int, revision int, {LOTS}")  # lots open now
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        arrived = defaultdict(dict)
+        for row in rows:
+            arrived[row.month][row.seq] = Trade(row.day, row.time, row.seq, row.flag, row.price, row.volume)
+        month, revision, lots = self.latest.get() if self.latest.exists() else (None, 0, [])
+        stored = {}
+        while month is not None and month >= min(arrived):  # back to the month of the earliest trade
+            stored[month] = self.months.getValue((month,))
+            month, lots = stored[month].previous, stored[month].lots
+        fresh = [trade.day for at, trades in arrived.items() for seq, trade in trades.items()
+                 if at not in stored or all(seq != old.seq for old in stored[at].trades)]
+        if not fresh:
+            return
+        book = LotBook(lots)
+        for at in sorted({*stored, *arrived}):
+            trades = {trade[2]: Trade(*trade) for trade in stored[at].trades} if at in stored else {}
+            trades = sorted((arrived[at] | trades if at in arrived else trades).values())
+            self.months.updateValue((at,), (month, book.lots(), [tuple(trade) for trade in trades]))
+            month = at
+            for day, booked in groupby(trades, key=lambda trade: trade.day):
+                state = book.book(list(booked))
+                if day >= min(fresh):
+                    yield Row(account=key[0], code=key[1], day=day, revision=revision, **state)
+        self.latest.update((month, revision + 1, book.lots()))
+
+    def close(self) -> None:
+        pass
+
+
+class BookedLedger(Ledger):
+    """The ledger over day states that are already booked."""
+
+    def __init__(self, t: Tables, booked: DataFrame):
+        self.t, self.booked = t, booked
+
+    def day_state(self) -> DataFrame:
+        return self.booked
+
+
+def read_ledger(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """The daily ledger from the newest revision of each booked day, with the quotes and calendar under ``root``."""
+    newest = Window.partitionBy(*KD).orderBy(F.col("revision").desc())
+    booked = (spark.read.schema(DAY_STATE).parquet(f"{state}/days").withColumn("date", F.date_from_unix_date("day"))
+              .withColumn("_newest", F.row_number().over(newest)).where("_newest = 1").drop("day", "revision", "_newest"))
     t = Tables(spark, root)
-    store = f"{state}/trades"
-    earlier = _parts(spark, store, batch_id)
-    incoming = batch.select(*TRADE_COLUMNS).distinct()
-    seen = spark.read.schema(SCHEMAS["trades"]).parquet(*earlier) if earlier else None
-    if seen is not None:
-        incoming = incoming.join(seen.select("seq"), "seq", "left_anti")
-    # Only this batch's new rows are written; a replay of the batch rewrites the same folder.
-    incoming.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
-    incoming = spark.read.schema(SCHEMAS["trades"]).parquet(f"{store}/batch={batch_id}")
-    all_trades = incoming if seen is None else seen.unionByName(incoming)
-    touched = incoming.select(*KEYS).distinct()
-    fresh = ledger_daily(t, Ledger(t, valid_trades(all_trades.join(touched, KEYS, "left_semi")))).select("*", _bucket())
-    result = f"{state}/ledger"
-    _, p, fs = _fs(spark, result)
-    if fs.exists(p):
-        buckets = touched.select(_bucket()).distinct()
-        kept = (spark.read.parquet(result).join(buckets, "bucket", "left_semi")
-                .join(touched, KEYS, "left_anti"))
-        fresh = kept.unionByName(fresh)
-    rows = materialize(fresh)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(result))
+    return ledger_daily(t, BookedLedger(t, booked))
 
 
 def trade_ledger_stream(spark: SparkSession, source: str, root: str, state: str, checkpoint: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Run the ledger stream over the trade files under ``source`` until caught up; return the ledger table.
 
-    ``root`` holds the quotes and calendar; ``state`` receives the stored
-    trades and the versioned ledger table.
+    ``root`` holds the quotes and calendar; ``state`` receives the booked days.
     """
-    s = stream_reader(spark, source, SCHEMAS["trades"], files_per_batch)
-    q = (s.writeStream.foreachBatch(lambda df, bid: _process(spark, root, state, df, bid))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return read_ledger(spark, state)
-
-
-def default_state(base: str) -> tuple[str, str]:
-    return os.path.join(base, "state"), os.path.join(base, "checkpoint")
+    trades = stream_reader(spark, source, SCHEMAS["trades"], files_per_batch).where(rule_broken().isNull())
+    trades = trades.select(*KEYS, (F.year("date") * 12 + F.month("date")).alias("month"), F.unix_date("date").alias("day"),
+                           F.unix_micros(F.col("time").cast("timestamp")).alias("time"), "seq", "flag", "price", "volume")
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")  # the one that holds maps by key
+    try:
+        query = (trades.groupBy(*KEYS).transformWithState(LotKeeper(), DAY_STATE, "Append", "None")
+                 .writeStream.format("parquet").option("path", f"{state}/days").option("checkpointLocation", checkpoint)
+                 .outputMode("append").trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    return read_ledger(spark, root, state)
 
 
 def trade_ledger_stream_job(spark: SparkSession, root: str) -> DataFrame:
@@ -115,8 +120,5 @@ def trade_ledger_stream_job(spark: SparkSession, root: str) -> DataFrame:
     State and checkpoint go to a fresh folder under the session's shared
     checkpoint folder.
     """
-    import uuid
-
-    from fundscope.session import checkpoint_dir
     base = f"{checkpoint_dir(spark).rstrip('/')}/ledger_stream/{uuid.uuid4().hex}"
     return trade_ledger_stream(spark, f"{root.rstrip('/')}/trades.parquet", root, f"{base}/state", f"{base}/checkpoint")

@@ -1,0 +1,95 @@
+"""The open lots of one account and security, carried forward one day of trades at a time."""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Iterable
+from itertools import takewhile
+from typing import NamedTuple
+
+from fundscope.plans.ledger import BUY, DIVIDEND, LOT_POOLS, SELL
+
+ORDINARY = "ordinary"
+
+
+class Trade(NamedTuple):
+    """A valid trade; days count from 1970, times are microseconds."""
+
+    day: int
+    time: int
+    seq: int
+    flag: str
+    price: float
+    volume: int
+
+
+class Lot(NamedTuple):
+    """What is left of an opening trade; the volume of a short lot is negative."""
+
+    pool: str
+    day: int
+    seq: int
+    cost: float
+    volume: int
+
+
+class LotBook:
+    """Lots by pool, oldest first."""
+
+    def __init__(self, lots: Iterable[tuple]):
+        self.pools = {pool: deque() for pool in (*(name for name, _, _ in LOT_POOLS), ORDINARY)}
+        for lot in lots:
+            self.pools[lot[0]].append(Lot(*lot))
+
+    def lots(self) -> list[tuple]:
+        return [tuple(lot) for pool in self.pools.values() for lot in pool]
+
+    def _close(self, pool: str, trade: Trade, volume: int) -> tuple[int, float]:
+        """Match up to ``volume`` (negative: sold) against the pool's oldest lots of the other side; what is left of it, and the profit."""
+        lots, profit = self.pools[pool], 0.0
+        while volume and lots and lots[0].volume * volume < 0 and (pool == ORDINARY or lots[0].day < trade.day):
+            lot = lots.popleft()
+            taken = min(abs(lot.volume), abs(volume)) * (1 if lot.volume > 0 else -1)
+            profit += taken * (trade.price - lot.cost)
+            volume += taken
+            if lot.volume != taken:
+                lots.appendleft(lot._replace(volume=lot.volume - taken))
+        return volume, profit
+
+    def book(self, trades: list[Trade]) -> dict:
+        """Book the trades of one day, in order of time and seq; the day's profits and the lots open at its end."""
+        day, row = trades[0].day, {f"{pool}_profit": 0.0 for pool in self.pools}
+        value = {flag: sum(abs(t.volume) * t.price for t in trades if t.flag == flag) for flag in (BUY, SELL, "4015")}
+        dividend = sum(t.price for t in trades if t.flag == DIVIDEND)
+        sides = {flag: [t for t in trades if t.flag == flag] for flag in (BUY, SELL)}
+        both = min(sum(abs(t.volume) for t in side) for side in sides.values())
+        intraday = 0.0
+        for flag, side in sides.items():
+            sign, matched = (-1 if flag == BUY else 1), both
+            for trade in side:
+                now = min(matched, abs(trade.volume))
+                matched -= now
+                intraday += sign * now * trade.price
+                volume = -sign * (abs(trade.volume) - now)
+                for pool in self.pools if flag == SELL else (ORDINARY,):
+                    volume, profit = self._close(pool, trade, volume)
+                    row[f"{pool}_profit"] += profit
+                if volume:
+                    self.pools[ORDINARY].append(Lot(ORDINARY, day, trade.seq, trade.price, volume))
+        for pool, granted, priced in LOT_POOLS:
+            self.pools[pool].extend(Lot(pool, day, t.seq, t.price if priced else 0.0, t.volume) for t in trades if t.flag == granted)
+        row |= {"dividend": dividend, "intraday_profit": intraday, "turnover": sum(value.values()) + dividend}
+        return row | self._state(day)
+
+    def _state(self, day: int) -> dict:
+        """Open units, their cost and their units times opening day, as the daily ledger reads them."""
+        def totals(lots: Iterable[Lot]) -> tuple[int, float, float]:
+            lots = list(lots)
+            return (sum(lot.volume for lot in lots), float(sum(abs(lot.volume) * lot.cost for lot in lots)), float(sum(abs(lot.volume) * lot.day for lot in lots)))
+
+        state = dict(zip(("ord_vol", "ord_cost", "ord_dn"), totals(self.pools[ORDINARY]), strict=True))
+        for pool, _, _ in LOT_POOLS:
+            state |= dict(zip((f"open_units__{pool}", f"open_cost__{pool}", f"open_dn__{pool}"), totals(self.pools[pool]), strict=True))
+            earlier = takewhile(lambda lot: lot.day < day, self.pools[pool])
+            state |= dict(zip((f"prev_units__{pool}", f"prev_cost__{pool}"), totals(earlier), strict=False))
+        return state

@@ -1,11 +1,12 @@
 """Streams over multi-file inputs, with repeated rows and a restart, equal the batch jobs."""
 
-import os
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
 from fundscope.plans import ledger, unit_nav
+from fundscope.sources.tables import SCHEMAS
 from fundscope.streaming import ledger_stream, unit_nav_stream
 
 
@@ -56,6 +57,26 @@ def test_ledger_stream_late_rows_and_restart(spark, data_dir):
     m = got.merge(want, on=key, how="outer", indicator=True)
     assert (m["_merge"] == "both").all()
     assert len(got) == len(want)
-    for c in ("ordinary_profit", "unrealised_profit", "turnover", "dividend"):
+    for c in ledger.DAILY_COLUMNS[3:]:
+        assert (m[c + "_x"].isna() == m[c + "_y"].isna()).all()
         assert (m[c + "_x"] - m[c + "_y"]).abs().max() < 1e-6
-    assert os.path.isdir(f"{state}/trades")
+
+
+def test_late_trade_restates_its_key_from_its_date_on(spark, data_dir):
+    base = tempfile.mkdtemp(prefix="fundscope-stream-")
+
+    def arrive(part, rows):
+        trades = [(seq, account, "X", dt.date.fromisoformat(day), dt.datetime.fromisoformat(day), flag, price, volume, dt.datetime(2023, 1, 1))
+                  for seq, account, day, flag, price, volume in rows]
+        spark.createDataFrame(trades, SCHEMAS["trades"]).write.parquet(f"{base}/src/p={part}")
+        ledger_stream.trade_ledger_stream(spark, f"{base}/src/p=*", f"{data_dir}/sf0.001", f"{base}/state", f"{base}/ck")
+        return {(r.account, str(r.date), r.revision): (r.ord_vol, r.ordinary_profit) for r in spark.read.parquet(f"{base}/state/days")
+                .selectExpr("*", "date_from_unix_date(day) date").collect()}
+
+    first = [(1, 7, "2022-03-01", "4002", 10.0, 100), (2, 7, "2022-05-02", "4001", 12.0, -50), (3, 7, "2022-06-01", "4001", 13.0, -50), (4, 8, "2022-03-01", "4002", 1.0, 5)]
+    before = arrive(0, first)
+    assert before == {(7, "2022-03-01", 0): (100, 0), (7, "2022-05-02", 0): (50, 100), (7, "2022-06-01", 0): (0, 150), (8, "2022-03-01", 0): (5, 0)}
+    # a late sale before the others, in a month without trades, and one delivered again
+    after = arrive(1, [(5, 7, "2022-04-01", "4001", 11.0, -60), first[3]])
+    assert after == before | {(7, "2022-04-01", 1): (40, 60), (7, "2022-05-02", 1): (-10, 80), (7, "2022-06-01", 1): (-60, 0)}
+    assert arrive(2, first) == after
