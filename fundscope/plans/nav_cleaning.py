@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.columns import div, month_diff
 from fundscope.operators.asof import asof_join
+from fundscope.operators.regression import ols_by_group, rolling_least_squares
 from fundscope.plans.benchmark import benchmark_monthly
 from fundscope.sources.tables import DEFAULT_BENCHMARK, Tables
 
@@ -239,6 +240,27 @@ def rolling_timing_models(spark: SparkSession, root: str, rf: float = RF, window
     return out.where("full").drop("full")
 
 
+STYLE_FACTORS = {"size": "size", "value": "book_to_price"}
+
+
+def fund_style_regression(spark: SparkSession, root: str, rf: float = RF, window: int = 12) -> DataFrame:
+    """Rolling regressions of every fund's monthly excess return on market, size and value: one row per fund, last month and term."""
+    t = Tables(spark, root)
+    factors = t.raw("factor_returns").where(F.col("factor").isin(list(STYLE_FACTORS.values())))
+    # one row per month: bounded by the calendar
+    factors = factors.groupBy(F.trunc("date", "month").alias("month")).agg(*[
+        (F.product(F.when(F.col("factor") == factor, 1 + F.coalesce("ret", F.lit(0.0)))) - 1).alias(term) for term, factor in STYLE_FACTORS.items()])
+    x = fund_monthly_returns_frame(t).select("fund", "month", "ret").join(benchmark_monthly(t), "month").join(factors, "month")
+    terms = ["market", *STYLE_FACTORS]
+    x = x.select("fund", "month", (F.col("ret") - rf / 12).alias("excess"), (F.col("b") - rf / 12).alias("market"), *STYLE_FACTORS).dropna()
+    w = Window.partitionBy("fund").orderBy("month").rowsBetween(-(window - 1), 0)
+    full = (F.count("*").over(w) == window) & (F.min("month").over(w) == F.add_months("month", -(window - 1)))
+    fits = rolling_least_squares(x.withColumn("full", full), "excess", terms, w, window).where(F.col("full") & F.col("const_coef").isNotNull())
+    rows = [F.struct(F.lit(term).alias("term"), F.col(f"{name}_coef").alias("coefficient"), F.col(f"{name}_t").alias("t_value"), F.col(f"{name}_p").alias("p_value"))
+            for term, name in [("alpha", "const"), *zip(terms, terms, strict=True)]]
+    return fits.select("fund", "month", F.inline(F.array(*rows)), "r2")
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 RESOLVED_NAV_SQL = """
 SELECT fund, date, max(unit_nav) AS unit_nav, max(cum_nav) AS cum_nav, max(adjusted_nav) AS adjusted_nav,
@@ -302,7 +324,6 @@ def fund_timing_significance(spark: SparkSession, root: str, rf: float = RF) ->
     y = a + b·x + g·max(x, 0)); one row per fund and model with coefficients,
     t-values, two-sided p-values and R².
     """
-    from fundscope.operators.regression import ols_by_group
     t = Tables(spark, root)
     r = fund_monthly_returns_frame(t).select("fund", "month", "ret").join(benchmark_monthly(t), "month")
     x = r.select("fund", (F.col("ret") - rf / 12).alias("y"), (F.col("b") - rf / 12).alias("x")).where(

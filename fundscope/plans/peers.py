@@ -28,15 +28,15 @@ ASCENDING = {"volatility", "max_drawdown", "downside", "tracking_error"}
 FLOOR_NULL = 0.001  # volatility, downside, tracking error and beta below this are null
 
 
-def fourteen_metrics(rows: DataFrame, keys: list[str], m: int, rf: float = RF, daily: bool = False) -> DataFrame:
+def fourteen_metrics(rows: DataFrame, keys: list[str], m: int, rf: float = RF, daily: bool = False, least: int = 2) -> DataFrame:
     """Long (keys..., metric, value) from rows (keys..., date, r, b) of log returns.
 
-    Only keys with at least two returns get rows.
+    All values are null with fewer than ``least`` returns, and those that need two returns are with one.
     """
     w = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    x = rows.where(F.col("r").isNotNull()).withColumn("c", F.sum("r").over(w))
+    x = rows.withColumn("c", F.sum("r").over(w))
     x = x.withColumn("dd", F.exp(F.col("c") - F.max("c").over(w)))
-    pair = F.col("b").isNotNull()
+    pair = F.col("r").isNotNull() & F.col("b").isNotNull()
     ex = F.when(pair, F.col("r") - F.col("b"))
     a = x.groupBy(*keys).agg(
         F.count("r").alias("n"), F.sum("r").alias("sr"), F.avg("r").alias("mu"), F.stddev_samp("r").alias("sd"),
@@ -75,9 +75,8 @@ def fourteen_metrics(rows: DataFrame, keys: list[str], m: int, rf: float = RF, d
         "m2": F.lit(rf) + (ann_mu - rf) * div(F.col("sdb"), F.col("sd")),
         "max_drawdown": 1 - F.col("min_dd"),
     }
-    # A horizon needs two returns; entities with fewer get no rows for it.
-    return a.where(F.col("n") >= 2).select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(k).alias("metric"), v.cast("double").alias("value")) for k, v in vals.items()]))
+    return a.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(k).alias("metric"), F.when(F.col("n") >= least, v.cast("double")).alias("value")) for k, v in vals.items()]))
         .alias("x")).select(*keys, "x.metric", "x.value")
 
 
@@ -112,11 +111,10 @@ def peer_return_preparation(spark: SparkSession, root: str, as_of: str = "2024-0
 def _fund_horizons(r: DataFrame, as_of: str) -> DataFrame:
     a = F.to_date(F.lit(as_of))
     cy = F.year(F.date_sub(a, 1))
-    hz = F.array(
-        F.when(F.col("month") >= F.add_months(a, -12), F.lit("1y")),
-        F.when(F.year("month") == cy, F.lit("cy")),
-        F.lit("3y"))
-    return r.withColumn("horizon", F.explode(F.array_compact(hz))).withColumnRenamed("month", "date")
+    inside = {"1y": F.col("month") >= F.add_months(a, -12), "cy": F.year("month") == cy, "3y": F.lit(True)}
+    # a fund has rows for every horizon, also for one without returns
+    hz = F.array(*[F.struct(F.lit(k).alias("horizon"), F.when(c, F.col("r")).alias("r")) for k, c in inside.items()])
+    return r.select("fund", F.col("month").alias("date"), "b", F.inline(hz))
 
 
 def peer_metrics_frame(t: Tables, as_of: str = "2024-01-01") -> DataFrame:
@@ -177,7 +175,7 @@ def account_return_labels(spark: SparkSession, root: str, as_of: str = "2023-12-
                  F.when(F.col("date") >= F.trunc(e, "year"), F.lit("cy")),
                  F.when(F.col("date") >= F.add_months(e, -24), F.lit("2y")))
     x = x.withColumn("horizon", F.explode(F.array_compact(hz)))
-    v = fourteen_metrics(x, ["account", "horizon"], 252, daily=True)
+    v = fourteen_metrics(x, ["account", "horizon"], 252, daily=True, least=1)
     v = materialize(v.withColumn("place", _order(F.col("metric"), F.col("value"))))
     total = t.account_assets().select("account").distinct().agg(F.count("*")).scalar().cast("int")
     # Equal values rank by account; accounts without a value share the last rank.

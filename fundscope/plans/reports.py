@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions.columns import div, month_diff, period_label
+from fundscope.operators.intervals import interval_statistics, month_summaries
 from fundscope.plans.account_metrics import _period_stats, account_period_stats
 from fundscope.plans.benchmark import benchmark_daily
+from fundscope.plans.peers import account_return_labels
 from fundscope.plans.positions import preferences_frame, ratio_frame
 from fundscope.plans.dimensions import industry_dimension_frame, label_on_date, security_returns_frame
 from fundscope.plans.unit_nav import unit_nav_frame
+from fundscope.sources.derived import stored
 from fundscope.sources.sinks import upsert
-from fundscope.sources.tables import Tables
+from fundscope.sources.tables import DEFAULT_BENCHMARK, Tables
 
 RF = 0.03
 PERIODS_PER_YEAR = {"day": 252, "week": 52, "month": 12}
@@ -190,6 +193,39 @@ def account_commentary(spark: SparkSession, root: str, as_of: str = "2023-12-29"
                     F.coalesce("adding_industries", F.lit("")).alias("adding_industries"), text.alias("commentary"))
 
 
+AGES = [("under_1y", 12), ("over_1y", 24)]
+
+
+def account_overview(spark: SparkSession, root: str, as_of: str = "2023-12-29") -> DataFrame:
+    """Age, return and drawdown of each account beside the benchmark's, and in which third of all accounts both lie.
+
+    An account without a return in the last 60 days is stale and has no figures.
+    """
+    t, end = Tables(spark, root), F.to_date(F.lit(as_of))
+    days = unit_nav_frame(t).where(F.col("ret").isNotNull()).select("account", "date", "ret")
+    months = stored(spark, root, "account_months", ["account_assets", "trading_days"], lambda: month_summaries(days, ["account"]))
+    x = days.where(F.col("date") <= end).groupBy("account").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    stale = F.col("last") <= F.date_sub(end, 60)
+    age = F.when(stale, F.lit(None).cast("string"))
+    for name, n in AGES:
+        age = age.when(F.col("first") >= F.add_months(end, -n), name)
+    x = x.select("account", F.when(stale, "stale").otherwise("current").alias("status"), age.otherwise("over_2y").alias("age"), "first", end.alias("end"))
+    begin = F.when(F.col("age") == "under_1y", F.col("first")).when(F.col("age") == "over_1y", F.add_months(end, -12)).when(F.col("age") == "over_2y", F.add_months(end, -24))
+    x = x.select("account", "status", "age", begin.alias("start"), "end")
+    x = interval_statistics(days, months, x, ["account"])
+    bench = benchmark_daily(t).where(F.col("b").isNotNull()).select(F.lit(DEFAULT_BENCHMARK).alias("index"), "date", F.col("b").alias("ret"))
+    starts = x.where(F.col("start").isNotNull()).select(F.lit(DEFAULT_BENCHMARK).alias("index"), "start", "end").distinct()
+    bench = interval_statistics(bench, month_summaries(bench, ["index"]), starts, ["index"]).select(
+        "start", F.col("ret").alias("bench_ret"), F.col("mdd").alias("bench_mdd"))
+    share = F.col("rank") / F.col("total")
+    third = F.when(share < 1 / 3, "top").when(share < 2 / 3, "middle").otherwise("bottom")
+    labels = account_return_labels(spark, root, as_of).where(F.col("metric").isin("annual_return", "max_drawdown") & F.col("horizon").isin("1y", "2y"))
+    labels = labels.groupBy("account", F.when(F.col("horizon") == "1y", "over_1y").otherwise("over_2y").alias("age")).agg(
+        F.max(F.when(F.col("metric") == "annual_return", third)).alias("return_third"), F.max(F.when(F.col("metric") == "max_drawdown", third)).alias("drawdown_third"))
+    return x.join(bench, "start", "left").join(labels, ["account", "age"], "left").select(
+        "account", "status", "age", "start", "ret", "bench_ret", "mdd", "bench_mdd", "return_third", "drawdown_third")
+
+
 def account_dimension_frame(t: Tables, recode: dict[str, str] | None = None) -> DataFrame:
     """(account, first_date, last_date, status, kind): one row per account from its assets history.
 
