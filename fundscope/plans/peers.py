@@ -80,7 +80,7 @@ def fourteen_metrics(rows: DataFrame, keys: list[str], m: int, rf: float = RF, d
         .alias("x")).select(*keys, "x.metric", "x.value")
 
 
-def _order(metric: Column, value: Column) -> Column:
+def best_first(metric: Column, value: Column) -> Column:
     """Sort key that ranks better values first: ascending metrics as is, others negated."""
     return F.when(metric.isin(list(ASCENDING)), value).otherwise(-value)
 
@@ -129,7 +129,7 @@ def peer_metrics(spark: SparkSession, root: str, as_of: str = "2024-01-01") -> D
 
 def fund_peer_rank_frame(t: Tables, as_of: str = "2024-01-01") -> DataFrame:
     v = peer_metrics_frame(t, as_of).where(F.col("value").isNotNull())
-    v = materialize(v.withColumn("place", _order(F.col("metric"), F.col("value"))))
+    v = materialize(v.withColumn("place", best_first(F.col("metric"), F.col("value"))))
     return with_rank(v, ["horizon", "metric"], ["place"]).select(
         "fund", "horizon", "metric", F.to_date(F.lit(as_of)).alias("calc_month"), "value", "rank", "total")
 
@@ -176,7 +176,7 @@ def account_return_labels(spark: SparkSession, root: str, as_of: str = "2023-12-
                  F.when(F.col("date") >= F.add_months(e, -24), F.lit("2y")))
     x = x.withColumn("horizon", F.explode(F.array_compact(hz)))
     v = fourteen_metrics(x, ["account", "horizon"], 252, daily=True, least=1)
-    v = materialize(v.withColumn("place", _order(F.col("metric"), F.col("value"))))
+    v = materialize(v.withColumn("place", best_first(F.col("metric"), F.col("value"))))
     total = t.account_assets().select("account").distinct().agg(F.count("*")).scalar().cast("int")
     # Equal values rank by account; accounts without a value share the last rank.
     ranked = with_rank(v.where(F.col("value").isNotNull()), ["horizon", "metric"], ["place", "account"])
