@@ -381,6 +381,25 @@ def ledger_daily(t: Tables, ledger: Ledger) -> DataFrame:
     return x.select(*DAILY_COLUMNS)
 
 
+PROFITS = ["dividend", "intraday_profit", "new_issue_profit", "bonus_profit", "rights_profit", "warrant_profit", "ordinary_profit"]
+
+
+def position_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every bet from opening a position to closing it: its length, largest position and total profit.
+
+    An episode ends with the first day without a position; the next row of the account and security begins another.
+    """
+    w = Window.partitionBy(*K).orderBy("date")
+    begins = F.coalesce(F.lag("position").over(w), F.lit(0)) == 0
+    gain = sum((F.col(c) for c in PROFITS), F.col("unrealised_profit") - F.coalesce(F.lag("unrealised_profit").over(w), F.lit(0.0)))
+    x = trade_ledger_daily(spark, root).select(*KD, "position", begins.alias("begins"), gain.alias("gain"))
+    x = x.withColumn("episode", F.count(F.when(F.col("begins"), 1)).over(w))
+    largest = F.max_by("position", F.struct(F.abs("position"), -F.unix_date("date")))
+    return x.groupBy(*K, "episode").agg(
+        F.min("date").alias("opened"), F.max(F.when(F.col("position") == 0, F.col("date"))).alias("closed"), F.count("*").alias("days"),
+        largest.alias("peak_position"), F.sum("gain").alias("profit")).drop("episode")
+
+
 def _ledger(spark: SparkSession, root: str) -> tuple[Tables, Ledger]:
     t = Tables(spark, root)
     return t, Ledger(t, valid_trades(t.trades()), shared=True)

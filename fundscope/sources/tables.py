@@ -56,6 +56,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "trades": _schema(
         ("seq", L), ("account", L), ("code", S), ("date", DT), ("time", TS), ("flag", S), ("price", D),
         ("volume", L), ("booked_at", TS)),
+    "account_master": _schema(
+        ("account", L), ("extract_date", DT), ("name", S), ("kind", S), ("status", S), ("branch", S), ("risk_level", S),
+        ("open_date", DT), ("close_date", DT), ("loaded_at", TS)),
 }
 
 # The benchmark index used by account and fund reports unless a job is told otherwise.
