@@ -50,12 +50,11 @@ def interval_statistics(days: DataFrame, months: DataFrame, intervals: DataFrame
     """
     asked = intervals.select(*keys, "start", "end").distinct()
 
-    def joined(series: DataFrame) -> DataFrame:
-        return series.join(asked, keys) if keys else series.crossJoin(asked)
-
-    month, first, last = F.trunc("date", "month"), F.trunc("start", "month"), F.trunc("end", "month")
-    edges = joined(days).where(F.col("date").between(F.col("start"), F.col("end")) & ((month == first) | (month == last)))
-    whole = joined(months).where((F.col("month") > first) & (F.col("month") < last))
+    first, last = F.trunc("start", "month"), F.trunc("end", "month")
+    # days meet only the intervals that begin or end in their month
+    edges = asked.withColumn("month", F.explode(F.array_distinct(F.array(first, last))))
+    edges = days.withColumn("month", F.trunc("date", "month")).join(edges, [*keys, "month"]).where(F.col("date").between(F.col("start"), F.col("end")))
+    whole = months.join(asked, keys).where((F.col("month") > first) & (F.col("month") < last))
     parts = [edges.select(*keys, "start", "end", "date", day_summary(F.col("ret")).alias("summary")),
              whole.select(*keys, "start", "end", F.col("month").alias("date"), "summary")]
     found = reduce(DataFrame.unionByName, parts).groupBy(*keys, "start", "end").agg(merged("date", "summary").alias("s"))

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.columns import div, month_diff, period_label
 from fundscope.operators.intervals import interval_statistics, month_summaries
-from fundscope.plans.account_metrics import _period_stats, account_period_stats
+from fundscope.plans.account_metrics import account_period_stats
 from fundscope.plans.benchmark import benchmark_daily
 from fundscope.plans.peers import account_return_labels
-from fundscope.plans.positions import preferences_frame, ratio_frame
-from fundscope.plans.dimensions import industry_dimension_frame, label_on_date, security_returns_frame
+from fundscope.plans.positions import account_industry_brinson, preferences_frame
 from fundscope.plans.unit_nav import unit_nav_frame
 from fundscope.sources.derived import stored
 from fundscope.sources.sinks import upsert
@@ -131,66 +130,40 @@ def account_monthly_comparison(spark: SparkSession, root: str) -> DataFrame:
     return a.withColumn("verdict", verdict)
 
 
-def account_commentary(spark: SparkSession, root: str, as_of: str = "2023-12-29") -> DataFrame:
-    """One commentary row per account: overview, monthly comparison, preferences and industry contribution."""
-    t = Tables(spark, root)
-    e = F.to_date(F.lit(as_of))
-    nav = unit_nav_frame(t).where(F.col("date") <= e)
-    bench = benchmark_daily(t).select("date", "b")
-    span = nav.groupBy("account").agg(F.min("date").alias("first"), F.max("date").alias("last"),
-                                      (F.product(1 + F.coalesce("ret", F.lit(0.0))) - 1).alias("ret"))
-    bs = nav.select("account", "date").join(bench, "date").groupBy("account").agg(
-        (F.product(1 + F.coalesce("b", F.lit(0.0))) - 1).alias("bench_ret"))
-    w = Window.partitionBy("account").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    dd = nav.where(F.col("ret").isNotNull()).withColumn("c", F.sum(F.log1p("ret")).over(w)).withColumn(
-        "dd", F.exp(F.col("c") - F.max("c").over(w)) - 1).groupBy("account").agg((-F.min("dd")).alias("mdd"))
-    monthly = _period_stats(nav.withColumn("period", period_label("date", "month")), ["account", "period"], "ret")
-    bm = _period_stats(bench.withColumn("period", period_label("date", "month")), ["period"], "b").select(
-        "period", F.col("ret").alias("bret"), F.col("vol").alias("bvol"))
-    mm = monthly.join(bm, "period", "left").groupBy("account").agg(
-        F.avg(F.when(F.col("ret") > 0, 1.0).otherwise(0.0)).alias("up_share"),
-        F.avg("ret").alias("m_ret"), F.avg("bret").alias("m_bret"),
-        F.avg("vol").alias("m_vol"), F.avg("bvol").alias("m_bvol"),
-        F.stddev_samp("ret").alias("sd_ret"), F.stddev_samp("bret").alias("sd_bret"))
-    prefs = preferences_frame(t, as_of)
-    # Industry contribution over the year: stock ratio x the stock's return that day, summed per sw industry.
-    r = ratio_frame(t).where((F.col("asset_class") == "stock") & (F.col("date") > F.add_months(e, -12))
-                             & (F.col("date") <= e)).select("account", "date", "code", "ratio")
-    r = r.join(security_returns_frame(t).select("code", "date", "ret"), ["code", "date"], "left")
-    ic = label_on_date(r, industry_dimension_frame(t), ["sw"]).groupBy("account", "label").agg(
-        F.sum(F.col("ratio") * F.coalesce("ret", F.lit(0.0))).alias("c"))
-    wi = Window.partitionBy("account").orderBy(F.col("c").desc(), "label")
-    top = ic.withColumn("_rk", F.row_number().over(wi)).where("_rk <= 3").groupBy("account").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_rk", "label"))), lambda z: z["label"]), ",")
-        .alias("adding_industries"))
-    x = (span.join(bs, "account", "left").join(dd, "account", "left").join(mm, "account", "left")
-         .join(prefs, "account", "left").join(top, "account", "left"))
-    years = F.datediff("last", "first") / 365.25
-    band = F.when(years < 1, "under one year").when(years < 3, "one to three years").otherwise("over three years")
-    stale = F.datediff(e, F.col("last")) > 60
-    significant = F.abs(F.col("m_ret") - F.col("m_bret")) >= (F.coalesce("sd_ret", F.lit(0.0)) + F.coalesce("sd_bret", F.lit(0.0)))
-    overview = F.format_string(
-        "Account open %s; since %s it returned %.2f%% against %.2f%% for the benchmark, with a maximum drawdown of %.2f%%.",
-        band, F.date_format("first", "yyyy-MM-dd"), F.col("ret") * 100, F.coalesce("bench_ret", F.lit(0.0)) * 100,
-        F.coalesce("mdd", F.lit(0.0)) * 100)
-    monthly_txt = F.format_string(
-        "%.0f%% of months were up; the mean monthly return was %.2f%% against %.2f%% (%s).",
-        F.coalesce("up_share", F.lit(0.0)) * 100, F.coalesce("m_ret", F.lit(0.0)) * 100,
-        F.coalesce("m_bret", F.lit(0.0)) * 100, F.when(significant, "a significant gap").otherwise("no significant gap"))
-    pref_txt = F.format_string(
-        "Preferred classes: %s; mean stock weight %.2f%%; largest industries: %s.",
-        F.when(F.col("preferred") == "", "none").otherwise(F.col("preferred")),
-        F.coalesce("stock_weight", F.lit(0.0)) * 100,
-        F.when(F.coalesce("top_industries", F.lit("")) == "", "none").otherwise(F.col("top_industries")))
-    attr_txt = F.format_string("Excess return %.2f%%; industries adding most: %s.",
-                               (F.col("ret") - F.coalesce("bench_ret", F.lit(0.0))) * 100,
-                               F.coalesce("adding_industries", F.lit("none")))
-    text = F.concat_ws(" ", F.when(stale, F.lit("Data is more than 60 days old.")), overview, monthly_txt, pref_txt,
-                       attr_txt)
-    return x.select("account", "first", "last", stale.alias("stale"), band.alias("age_band"), "ret", "bench_ret", "mdd",
-                    "up_share", significant.alias("significant_gap"),
-                    F.coalesce("preferred", F.lit("")).alias("preferred"),
-                    F.coalesce("adding_industries", F.lit("")).alias("adding_industries"), text.alias("commentary"))
+AGE_TEXT = {"under_1y": "for less than a year", "over_1y": "for more than a year", "over_2y": "for more than two years"}
+
+
+def account_commentary(spark: SparkSession, root: str, as_of: str = "2023-12-29", k: int = 3) -> DataFrame:
+    """One commentary row per account from its overview, monthly comparison, preferences and the industries behind its excess return."""
+    months = account_monthly_comparison(spark, root).groupBy("account").agg(
+        *[F.max(F.when(F.col("measure") == name, F.col("verdict"))).alias(f"monthly_{name}") for name in ("return", "volatility")])
+    # an account has as many rows here as there are industries
+    effects = F.sort_array(F.collect_list(F.struct((-F.col("excess")).alias("less"), "industry")))
+    industries = account_industry_brinson(spark, root).where("excess <> 0").groupBy("account").agg(effects.alias("effects"))
+    adding, costing = (F.array_join(F.transform(F.slice(F.filter(order, which), 1, k), lambda x: x["industry"]), ", ") for order, which in (
+        (F.col("effects"), lambda x: x["less"] < 0), (F.reverse("effects"), lambda x: x["less"] > 0)))
+    industries = industries.select("account", adding.alias("adding_industries"), costing.alias("costing_industries"))
+    x = account_overview(spark, root, as_of).join(months, "account", "left").join(preferences_frame(Tables(spark, root), as_of), "account", "left")
+    x = x.join(industries, "account", "left").fillna("", ["preferred", "top_industries", "adding_industries", "costing_industries"])
+
+    def percent(c: str) -> Column:
+        return F.format_string("%.2f%%", F.col(c) * 100)
+
+    def listed(c: str) -> Column:
+        return F.when(F.col(c) == "", "none").otherwise(F.col(c))
+
+    age = F.create_map(*[F.lit(word) for pair in AGE_TEXT.items() for word in pair])[F.col("age")]
+    # a sentence with a missing figure is null and left out
+    text = F.concat_ws(
+        " ", F.when(F.col("status") == "stale", "There has been no return for 60 days."),
+        F.concat(F.lit("The account has been open "), age, F.lit("."), F.lit(" Since "), F.date_format("start", "yyyy-MM-dd"), F.lit(" it returned "), percent("ret"),
+                 F.lit(", the benchmark "), percent("bench_ret"), F.lit("; the deepest falls were "), percent("mdd"), F.lit(" and "), percent("bench_mdd"), F.lit(".")),
+        F.concat(F.lit("Among all accounts its return lies in the "), F.col("return_third"), F.lit(" third and its drawdown in the "), F.col("drawdown_third"), F.lit(" third.")),
+        F.concat(F.lit("Month by month its returns are "), F.col("monthly_return"), F.lit(" and its volatility is "), F.col("monthly_volatility"), F.lit(" compared with the benchmark.")),
+        F.concat(F.lit("It prefers: "), listed("preferred"), F.lit("; its largest industries: "), listed("top_industries"), F.lit(".")),
+        F.concat(F.lit("Industries that added most to its excess return: "), listed("adding_industries"), F.lit("; that cost most: "), listed("costing_industries"), F.lit(".")))
+    return x.select("account", "status", "age", "start", "ret", "bench_ret", "mdd", "bench_mdd", "return_third", "drawdown_third", "monthly_return", "monthly_volatility",
+                    "preferred", "top_industries", "adding_industries", "costing_industries", text.alias("commentary"))
 
 
 AGES = [("under_1y", 12), ("over_1y", 24)]

@@ -249,6 +249,26 @@ def futures_direction_allocation(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.coalesce("weight", F.lit(0.0))).alias("weight"))
 
 
+def futures_attribution_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily weight and return contribution of every fund's futures by contract type, underlying and direction.
+
+    The latest valuation sheet holds until the next one; short weights are negative, so falling prices earn.
+    """
+    t = Tables(spark, root)
+    sheets = t.valuation().select("fund", "date").distinct()
+    days = sheets.groupBy("fund").agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date")).join(t.trading_days().select("date"), "date", "left_semi")
+    days = asof_join(days, sheets.withColumnRenamed("date", "sheet"), ["fund"], "date", "sheet", []).select("fund", "date", F.col("asof_date").alias("sheet"))
+    weight = F.coalesce("weight", F.lit(0.0))
+    held = _future_labels(t).select("fund", F.col("date").alias("sheet"), "code", weight.alias("weight"), F.inline(F.array(*[
+        F.struct(F.lit(name).alias("style_type"), style.alias("style")) for name, style in [
+            ("futuretype", F.col("contract_type")), ("futuretarget", F.col("product")), ("futuredirect", F.when(weight > 0, "long").otherwise("short"))]])))
+    # one row per sheet, code and style before sheets are carried over days
+    held = held.groupBy("fund", "sheet", "code", "style_type", "style").agg(F.sum("weight").alias("weight"))
+    x = days.join(held, ["fund", "sheet"]).join(security_returns_frame(t).select("code", "date", "ret"), ["code", "date"], "left")
+    return x.groupBy("fund", "date", "style_type", "style").agg(
+        F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.coalesce("ret", F.lit(0.0))).alias("contribution"))
+
+
 def top_futures_sheet(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each fund's largest futures by absolute mean weight and best and worst by mean gain."""
     t = Tables(spark, root)
@@ -553,3 +573,22 @@ SELECT fund, date, coalesce(contract_type, 'other') AS contract_type, coalesce(p
        CASE WHEN weight > 0 THEN 'long' ELSE 'short' END AS direction, sum(coalesce(weight, 0)) AS weight
 FROM f LEFT JOIN s USING (code) GROUP BY ALL
 """
+
+FUTURES_ATTRIBUTION_SQL = f"""
+WITH v AS ({SHEET_SQL}),
+f AS (SELECT fund, date AS sheet, upper(regexp_replace(code, '^0', '')) AS code, coalesce(weight, 0) AS weight FROM v
+      WHERE level = 'security' AND level1 IN ('3102', '3201')
+        AND level2 IN ('01','02','03','04','05','06','07','08','31','32') AND level3 = '01'),
+s AS (SELECT code, min(contract_type) AS contract_type, min(product) AS product
+      FROM (SELECT DISTINCT * FROM securities) WHERE category = 'future' GROUP BY code),
+d AS (SELECT DISTINCT fund, date AS sheet FROM v),
+n AS (SELECT fund, sheet, coalesce(lead(sheet) OVER (PARTITION BY fund ORDER BY sheet), sheet + 1) AS until FROM d),
+q AS (SELECT DISTINCT code, date, close / prev_close - 1 AS ret FROM daily_quotes WHERE feed = 'exch' AND prev_close <> 0),
+x AS (SELECT n.fund, t.date, f.weight, f.weight * coalesce(q.ret, 0) AS gain, coalesce(contract_type, 'other') AS contract_type, coalesce(product, 'other') AS product
+      FROM n JOIN (SELECT DISTINCT date FROM trading_days WHERE market = 'CN' AND is_trading) t ON t.date >= n.sheet AND t.date < n.until
+      JOIN f ON f.fund = n.fund AND f.sheet = n.sheet LEFT JOIN s USING (code) LEFT JOIN q ON q.code = f.code AND q.date = t.date)
+SELECT fund, date, style_type, style, sum(weight) AS weight, sum(gain) AS contribution
+FROM (SELECT *, 'futuretype' AS style_type, contract_type AS style FROM x UNION ALL SELECT *, 'futuretarget', product FROM x
+      UNION ALL SELECT *, 'futuredirect', CASE WHEN weight > 0 THEN 'long' ELSE 'short' END FROM x)
+GROUP BY fund, date, style_type, style
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundscope.operators.intervals import interval_statistics, month_summaries
 from fundscope.operators.regression import rolling_least_squares, student_p, t_two_sided_p
-from fundscope.plans import nav_cleaning, peers, reports, unit_nav
+from fundscope.plans import nav_cleaning, peers, positions, reports, unit_nav
 from fundscope.plans.benchmark import benchmark_daily
 from fundscope.sources.tables import Tables
 
@@ -141,3 +141,21 @@ def test_fund_style_regression(spark, data_dir):
     found = {(r.fund, r.month.year * 12 + r.month.month, r.term): tuple(r)[3:] for r in nav_cleaning.fund_style_regression(spark, root).collect()}
     assert want.keys() == found.keys()
     assert all(found[k] == pytest.approx(v, rel=1e-6, abs=1e-9) for k, v in want.items())
+
+
+def test_commentary_names_the_figures_of_the_other_reports(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    found = {r.account: r for r in reports.account_commentary(spark, root).collect()}
+    overview = {r.account: r for r in reports.account_overview(spark, root).collect()}
+    excess = {}
+    for r in positions.account_industry_brinson(spark, root).collect():
+        excess.setdefault(r.account, []).append((r.excess, r.industry))
+    assert set(found) == set(overview)
+    for account, row in found.items():
+        if row.status == "stale":
+            assert row.commentary.startswith("There has been no return")
+        else:
+            assert f"it returned {overview[account].ret * 100:.2f}%, the benchmark {overview[account].bench_ret * 100:.2f}%" in row.commentary
+        best = [name for gain, name in sorted(excess.get(account, []), key=lambda x: (-x[0], x[1])) if gain > 0][:3]
+        assert row.adding_industries == ", ".join(best)
+        assert f"added most to its excess return: {', '.join(best) or 'none'};" in row.commentary
