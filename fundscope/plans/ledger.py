@@ -479,25 +479,6 @@ def open_lots(t: Tables, ledger: Ledger, as_of: str) -> DataFrame:
                     (sign * F.col("vol")).cast("long").alias("volume"))
 
 
-def trade_ledger_resume(spark: SparkSession, root: str, stop_date: str = "2021-06-30",
-                        saved_lots: DataFrame | None = None) -> DataFrame:
-    """Resume the ledger after ``stop_date`` from the open lots saved for that day.
-
-    ``saved_lots`` is the lot table written by the first run.  By default the
-    lots are read from the stored whole-table ledger state: the state at the
-    end of a day depends only on trades up to that day, so it equals a first
-    run over the trades up to the stop date.  The second run reads only those
-    lots and the trades dated after the stop date.
-    """
-    t = Tables(spark, root)
-    valid = valid_trades(t.trades())
-    d = F.to_date(F.lit(stop_date))
-    if saved_lots is None:
-        saved_lots = open_lots(t, Ledger(t, valid, shared=True), stop_date)
-    lg = Ledger(t, valid.where(F.col("date") > d), saved_lots)
-    return ledger_daily(t, lg).where(F.col("date") > d)
-
-
 # Reference SQL (DuckDB, tables registered as views under their names).
 VALID_TRADES_SQL = """
 SELECT DISTINCT * FROM trades

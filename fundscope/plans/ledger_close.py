@@ -7,16 +7,18 @@ each day, by day).  The next run reads the newest saved lots and the trades afte
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundscope.plans.ledger import LOT_COLUMNS, Ledger, exchange_closes, ledger_daily, open_lots, valid_trades
-from fundscope.sources.sinks import path_exists, replace_slices
+from fundscope.operators.materialize import materialize
+from fundscope.plans.ledger import DAILY_COLUMNS, LOT_COLUMNS, Ledger, exchange_closes, ledger_daily, open_lots, valid_trades
+from fundscope.plans.lot_book import BookedLedger, booked_days
+from fundscope.sources.slices import finished_slices, read_slices, write_slices
 from fundscope.sources.tables import Tables
 
-LOT_SCHEMA = "account long, code string, lot_type string, seq long, date date, cost double, volume long, day date"
+LOT_SCHEMA = "account long, code string, lot_type string, seq long, date date, cost double, volume long"
+LEDGER_SCHEMA = ", ".join(f"{name} {'long' if name in ('account', 'position') else 'string' if name == 'code' else 'double'}" for name in DAILY_COLUMNS if name != "date")
 
 
 def marked_lots(t: Tables, lots: DataFrame, as_of: str) -> DataFrame:
@@ -35,28 +37,71 @@ def ledger_daily_close(spark: SparkSession, root: str, as_of: str = "2023-12-29"
     return marked_lots(t, open_lots(t, Ledger(t, valid_trades(t.trades()), shared=True), as_of), as_of)
 
 
+def _days_from(day: dt.date | None) -> int | None:
+    return None if day is None else (day - dt.date(1970, 1, 1)).days
+
+
+def _as_lots(x: str = "lots") -> Column:
+    """Booked lots under the names of saved ones."""
+    return F.inline(F.transform(x, lambda lot: F.struct(
+        lot["pool"].alias("lot_type"), lot["seq"].alias("seq"), F.date_from_unix_date(lot["day"]).alias("date"), lot["cost"].alias("cost"), lot["volume"].alias("volume"))))
+
+
 def close_until(spark: SparkSession, root: str, out: str, until: str, since: str | None = None) -> DataFrame:
     """Write the ledger rows and open lots of all trading days not yet closed, up to ``until``; returns that day's marked lots.
 
-    ``since`` closes the days from then on again, for trades that were booked late; their stored rows are replaced.  A first run
-    starts from the first trade and saves the lots of its last day.  Later runs save those of each new day.
+    ``since`` closes the days from then on again, for trades that were booked late; their stored rows are replaced, also those of a day that has none any more.
     """
-    t = Tables(spark, root)
-    end, saved, last = dt.date.fromisoformat(until), None, None
-    if path_exists(spark, f"{out}/lots"):
-        saved = spark.read.schema(LOT_SCHEMA).parquet(f"{out}/lots")
-        last = saved.where(F.col("day") < F.lit(since or "9999-12-31").cast("date")).agg(F.max("day")).first()[0]
-    if last is not None and last >= end:
-        return marked_lots(t, saved.where(F.col("day") == F.lit(end)).select(LOT_COLUMNS), until)
-    trades = t.trades().where(F.col("date") <= F.lit(end))
-    if last is None:
-        ledger, days = Ledger(t, valid_trades(trades)), [end]
-    else:
-        ledger = Ledger(t, valid_trades(trades.where(F.col("date") > F.lit(last))), saved.where(F.col("day") == F.lit(last)).select(LOT_COLUMNS))
-        days = [r.date for r in t.trading_days().where(F.col("date").between(F.date_add(F.lit(last), 1), F.lit(end))).select("date").distinct().collect()]
-    rows = ledger_daily(t, ledger).where(F.col("date") <= F.lit(end))
-    replace_slices(rows if last is None else rows.where(F.col("date") > F.lit(last)), f"{out}/ledger", ["date"])
-    lots = [open_lots(t, ledger, day.isoformat()).withColumn("day", F.lit(day)) for day in days]
-    if lots:
-        replace_slices(reduce(DataFrame.unionByName, lots), f"{out}/lots", ["day"])
-    return marked_lots(t, open_lots(t, ledger, until), until)
+    t, end = Tables(spark, root), dt.date.fromisoformat(until)
+    closed = finished_slices(spark, f"{out}/lots", "day").where(F.col("day") < F.lit(since or "9999-12-31").cast("date"))
+    last = closed.agg(F.max("day")).first()[0]
+    if last is None or last < end:
+        trades = t.trades().where(F.col("date") <= F.lit(end))
+        saved = None
+        if last is not None:
+            trades = trades.where(F.col("date") > F.lit(last))
+            saved = read_lots(spark, out).where(F.col("day") == F.lit(last))
+        booked = materialize(booked_days(valid_trades(trades), saved, _days_from(last), every_day=True))
+        days = t.trading_days().where(F.col("date") <= F.lit(end)).select("date").distinct()
+        if last is not None:
+            days = days.where(F.col("date") > F.lit(last))
+        days = materialize(days)
+        rows = ledger_daily(t, BookedLedger(t, booked.drop("lots"))).join(days, "date", "left_semi")
+        # the lots after a day of trades stay open until the next one
+        following = F.lead("date").over(Window.partitionBy("account", "code").orderBy("date"))
+        held = booked.withColumn("last", F.coalesce(F.date_sub(following, 1), F.lit(end))).where(F.size("lots") > 0)
+        lots = (held.select("account", "code", "lots", F.explode(F.sequence("date", "last")).alias("day"))
+                .join(days.withColumnRenamed("date", "day"), "day", "left_semi").select("account", "code", "day", _as_lots()))
+        stamp = F.lit(None).cast("string").alias("digest")
+        write_slices(rows, days.select("date", stamp), f"{out}/ledger", "date")
+        write_slices(lots, days.select(F.col("date").alias("day"), stamp), f"{out}/lots", "day")
+    return marked_lots(t, read_lots(spark, out).where(F.col("day") == F.lit(end)).select(LOT_COLUMNS), until)
+
+
+def read_lots(spark: SparkSession, out: str) -> DataFrame:
+    """The lots open at the end of each closed day."""
+    return read_slices(spark, f"{out}/lots", "day", LOT_SCHEMA)
+
+
+def read_closed(spark: SparkSession, out: str) -> DataFrame:
+    """The ledger rows of all closed days."""
+    return read_slices(spark, f"{out}/ledger", "date", LEDGER_SCHEMA).select(DAILY_COLUMNS)
+
+
+def lots_after(valid: DataFrame) -> DataFrame:
+    """The lots that all given trades leave open, to be saved."""
+    last = booked_days(valid).where(F.size("lots") > 0)
+    return last.select("account", "code", _as_lots()).select(LOT_COLUMNS)
+
+
+def trade_ledger_resume(spark: SparkSession, root: str, stop_date: str = "2021-06-30", saved_lots: DataFrame | None = None) -> DataFrame:
+    """The ledger after ``stop_date``, from the lots saved for that day and later trades only.
+
+    ``saved_lots`` are what a first run saved.  Without them that run is made here, over the trades up to the stop date.
+    """
+    t, stop = Tables(spark, root), dt.date.fromisoformat(stop_date)
+    valid = valid_trades(t.trades())
+    if saved_lots is None:
+        saved_lots = materialize(lots_after(valid.where(F.col("date") <= F.lit(stop))))
+    booked = materialize(booked_days(valid.where(F.col("date") > F.lit(stop)), saved_lots, _days_from(stop)).drop("lots"))
+    return ledger_daily(t, BookedLedger(t, booked)).where(F.col("date") > F.lit(stop))

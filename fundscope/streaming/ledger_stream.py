@@ -21,20 +21,15 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from fundscope.plans.ledger import KD, LOT_POOLS, Ledger, ledger_daily, rule_broken
+from fundscope.plans.ledger import KD, ledger_daily, rule_broken
+from fundscope.plans.lot_book import DAY_STATE, LOTS, BookedLedger, LotBook, Trade
 from fundscope.session import checkpoint_dir
 from fundscope.sources.tables import SCHEMAS, Tables
-from fundscope.streaming.lot_book import ORDINARY, LotBook, Trade
 from fundscope.streaming.source import stream_reader
 
 KEYS = ["account", "code"]
-POOLS = [pool for pool, _, _ in LOT_POOLS]
-LOTS = "lots array<struct<pool: string, day: int, seq: long, cost: double, volume: long>>"
-TRADES = "trades array<struct<day: int, time: long, seq: long, flag: string, price: double, volume: long>>"
-MEASURES = ["dividend", "intraday_profit", "turnover", *(f"{pool}_profit" for pool in (*POOLS, ORDINARY)), "ord_cost", "ord_dn",
-            *(f"{part}__{pool}" for pool in POOLS for part in ("open_cost", "open_dn", "prev_cost"))]
-UNITS = ["ord_vol", *(f"{part}__{pool}" for pool in POOLS for part in ("open_units", "prev_units"))]
-DAY_STATE = ", ".join(["account long, code string, day int, revision int", *(f"{name} double" for name in MEASURES), *(f"{name} long" for name in UNITS)])
+TRADES = "array<struct<day: int, time: long, seq: long, flag: string, price: double, volume: long>>"
+DAYS = f"account long, code string, day int, revision int, {DAY_STATE}"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -42,8 +37,8 @@ class LotKeeper(StatefulProcessor):
     """Books the trades of one account and security onto its lots."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.months = handle.getMapState("months", "month int", f"previous int, {LOTS}, {TRADES}")
-        self.latest = handle.getValueState("latest", f"month int, revision int, {LOTS}")  # lots open now
+        self.months = handle.getMapState("months", "month int", f"previous int, lots {LOTS}, trades {TRADES}")
+        self.latest = handle.getValueState("latest", f"month int, revision int, lots {LOTS}")  # lots open now
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
         arrived = defaultdict(dict)
@@ -74,20 +69,10 @@ class LotKeeper(StatefulProcessor):
         pass
 
 
-class BookedLedger(Ledger):
-    """The ledger over day states that are already booked."""
-
-    def __init__(self, t: Tables, booked: DataFrame):
-        self.t, self.booked = t, booked
-
-    def day_state(self) -> DataFrame:
-        return self.booked
-
-
 def read_ledger(spark: SparkSession, root: str, state: str) -> DataFrame:
     """The daily ledger from the newest revision of each booked day, with the quotes and calendar under ``root``."""
     newest = Window.partitionBy(*KD).orderBy(F.col("revision").desc())
-    booked = (spark.read.schema(DAY_STATE).parquet(f"{state}/days").withColumn("date", F.date_from_unix_date("day"))
+    booked = (spark.read.schema(DAYS).parquet(f"{state}/days").withColumn("date", F.date_from_unix_date("day"))
               .withColumn("_newest", F.row_number().over(newest)).where("_newest = 1").drop("day", "revision", "_newest"))
     t = Tables(spark, root)
     return ledger_daily(t, BookedLedger(t, booked))
@@ -105,7 +90,7 @@ def trade_ledger_stream(spark: SparkSession, source: str, root: str, state: str,
     before = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")  # the one that holds maps by key
     try:
-        query = (trades.groupBy(*KEYS).transformWithState(LotKeeper(), DAY_STATE, "Append", "None")
+        query = (trades.groupBy(*KEYS).transformWithState(LotKeeper(), DAYS, "Append", "None")
                  .writeStream.format("parquet").option("path", f"{state}/days").option("checkpointLocation", checkpoint)
                  .outputMode("append").trigger(availableNow=True).start())
         query.awaitTermination()
