@@ -2,19 +2,24 @@
 
     python -m fundscope run <job> --root <input folder> --out <result folder> [--param name=value ...]
     python -m fundscope close --root <input folder> --out <result folder> --until <day> [--since <day>]
+    python -m fundscope ranks --root <input folder> --out <result folder>
+    python -m fundscope accounts --root <input folder> --out <result folder>
 
-``close`` is the nightly ledger run, which goes on from the lots that the last one saved (:mod:`fundscope.plans.ledger_close`).
+``close`` is the nightly ledger run, which goes on from the lots that the last one saved (:mod:`fundscope.plans.ledger_close`).  ``ranks`` brings the peer ranks of
+all months up to date, and ``accounts`` the account master with history; both compute only what new or corrected rows reach.
 
 Write modes:
 
-* ``slices``: dynamic partition overwrite on the slice column (reruns replace
-  the recomputed dates, never append duplicates);
+* ``slices``: dates whose rows have changed are written, others left as they are
+  (:mod:`fundscope.sources.slices`); a date without rows any more loses its old ones;
 * ``upsert``: versioned merge by key, measures stored as decimal(18,6) with an
   update time;
 * ``snapshot``: upsert plus deletion of keys that vanished inside the scope
   (for example one calculation month);
 * ``split``: validated trades go to ``<out>/clean`` and quarantined rows with
   their reason to ``<out>/quarantine``.
+
+Any other job's result is written whole as the next version of its table.
 """
 
 from __future__ import annotations
@@ -26,10 +31,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.plans import (account_metrics, holdings, ledger, nav_cleaning, peers, positions, reports, unit_nav,
-                             valuation)
-from fundscope.plans.ledger_close import close_until
-from fundscope.sources.sinks import replace_slices, typed_result, upsert
+from fundscope.operators.materialize import materialize
+from fundscope.plans import (account_history, account_metrics, dimensions, holdings, ledger, ledger_close, nav_cleaning, peers, positions, rank_history,
+                             reports, unit_nav, universe, valuation)
+from fundscope.sources.slices import refresh, rows_digest
+from fundscope.sources.sinks import typed_result, upsert, write_version
+
+MODULES = (account_history, account_metrics, dimensions, holdings, ledger, ledger_close, nav_cleaning, peers, positions, rank_history, reports, unit_nav,
+           universe, valuation)
 
 # job name -> (function, mode, keys or slice columns, decimal measures, scope)
 OUTPUTS: dict[str, tuple[Callable[..., DataFrame], str, list[str], list[str], list[str]]] = {
@@ -61,9 +70,12 @@ def write(spark: SparkSession, name: str, df: DataFrame, out: str) -> None:
         df.where(F.col("status") == "valid").drop("status", "reason").write.mode("overwrite").parquet(f"{out}/clean")
         df.where(F.col("status") == "quarantined").write.mode("overwrite").parquet(f"{out}/quarantine")
         return
-    _, mode, keys, decimals, scope = OUTPUTS[name]
+    _, mode, keys, decimals, scope = OUTPUTS.get(name, (None, "whole", [], [], []))
     if mode == "slices":
-        replace_slices(df, out, keys)
+        rows = materialize(df)
+        refresh(out, *keys, rows.groupBy(*keys).agg(rows_digest(*rows.columns).alias("digest")), lambda changed: rows.join(changed, keys))
+    elif mode == "whole":
+        write_version(spark, df, out)
     elif mode == "upsert":
         upsert(spark, typed_result(df, decimals, keys), out, keys)
     elif mode == "snapshot":
@@ -72,17 +84,13 @@ def write(spark: SparkSession, name: str, df: DataFrame, out: str) -> None:
         raise ValueError(mode)
 
 
-def pending_months(stored: DataFrame | None, data: DataFrame, column: str = "calc_month") -> DataFrame:
-    """First days of months after the newest stored month up to the month after the data's last date."""
-    hi = F.add_months(F.trunc(F.max("date"), "month"), 1)
-    if stored is None:
-        lo = F.add_months(F.trunc(F.min("date"), "month"), 1)
-    else:
-        lo = F.add_months(stored.agg(F.max(column)).scalar(), 1)
-    b = data.agg(lo.alias("lo"), hi.alias("hi"))
-    seq = F.when(F.col("lo") <= F.col("hi"), F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).otherwise(
-        F.array().cast("array<date>"))
-    return b.select(F.explode(seq).alias("month"))
+def find_job(name: str) -> Callable[..., DataFrame]:
+    """The job function of that name: public, and taking a session and an input folder."""
+    for module in MODULES:
+        job = getattr(module, name, None)
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and list(inspect.signature(job).parameters)[:2] == ["spark", "root"]:
+            return job
+    raise ValueError(f"there is no job named {name}")
 
 
 def job_parameters(job: Callable[..., DataFrame], given: list[str]) -> dict[str, object]:
@@ -100,14 +108,21 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--root", required=True)
     run.add_argument("--out", required=True)
     run.add_argument("--param", action="append", default=[])
-    close = sub.add_parser("close")
-    for name in ("--root", "--out", "--until"):
-        close.add_argument(name, required=True)
-    close.add_argument("--since")
+    for name in ("close", "ranks", "accounts"):
+        other = sub.add_parser(name)
+        other.add_argument("--root", required=True)
+        other.add_argument("--out", required=True)
+        if name == "close":
+            other.add_argument("--until", required=True)
+            other.add_argument("--since")
     args = ap.parse_args(argv)
+    spark = SparkSession.builder.appName(f"fundscope-{getattr(args, 'job', args.cmd)}").getOrCreate()
     if args.cmd == "close":
-        close_until(SparkSession.builder.appName("fundscope-close").getOrCreate(), args.root, args.out, args.until, args.since)
-        return
-    spark = SparkSession.builder.appName(f"fundscope-{args.job}").getOrCreate()
-    fn = ledger.trade_validation if args.job == "trade_validation" else OUTPUTS[args.job][0]
-    write(spark, args.job, fn(spark, args.root, **job_parameters(fn, args.param)), args.out)
+        ledger_close.close_until(spark, args.root, args.out, args.until, args.since)
+    elif args.cmd == "ranks":
+        rank_history.update_rank_history(spark, args.root, args.out)
+    elif args.cmd == "accounts":
+        account_history.update_account_history(spark, args.root, args.out)
+    else:
+        job = find_job(args.job)
+        write(spark, args.job, job(spark, args.root, **job_parameters(job, args.param)), args.out)

@@ -43,6 +43,13 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(f"{table}/v={v[-1]}") if v else None
 
 
+def write_version(spark: SparkSession, df: DataFrame, table: str) -> int:
+    """Write ``df`` whole as the next version of a versioned table; returns its number."""
+    number = max(versions(spark, table), default=-1) + 1
+    df.write.mode("overwrite").parquet(f"{table}/v={number}")
+    return number
+
+
 def replace_slices(df: DataFrame, path: str, slice_cols: list[str]) -> None:
     """Write ``df`` partitioned by ``slice_cols``, replacing only the slices it contains."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -89,6 +96,4 @@ def upsert(spark: SparkSession, changes: DataFrame, table: str, keys: list[str],
         new = kept.unionByName(new, allowMissingColumns=True)
         order = current.columns + [c for c in new.columns if c not in current.columns]
         new = new.select(*order)
-    nxt = (v[-1] + 1) if v else 0
-    new.write.mode("overwrite").parquet(f"{table}/v={nxt}")
-    return nxt
+    return write_version(spark, new, table)
