@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 FIELDS = ["growth", "peak", "trough", "kept"]
@@ -28,12 +28,13 @@ def _merge(a: Column, b: Column) -> Column:
                     F.least(a["kept"], b["kept"], a["growth"] * b["trough"] / a["peak"]).alias("kept"))
 
 
-def merged(date: str, summary: str) -> Column:
-    """Aggregate: the summaries of a group merged in the order of ``date``; null without rows.
+def merged(date: str, summary: str, window: WindowSpec | None = None) -> Column:
+    """Aggregate: the summaries of a group, or of a window, merged in the order of ``date``; null without rows.
 
     A group holds the days of a month, or the months and single days of an interval, so the list is short.
     """
-    items = F.transform(F.array_sort(F.collect_list(F.struct(date, summary))), lambda x: x[summary])
+    rows = F.collect_list(F.struct(date, summary))
+    items = F.transform(F.array_sort(rows.over(window) if window else rows), lambda x: x[summary])
     return F.when(F.size(items) > 0, F.aggregate(F.slice(items, F.lit(2), F.greatest(F.size(items) - 1, F.lit(0))), items[0], _merge))
 
 

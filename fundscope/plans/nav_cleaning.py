@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.columns import div, month_diff
 from fundscope.operators.asof import asof_join
+from fundscope.operators.intervals import day_summary, merged
 from fundscope.operators.regression import ols_by_group, rolling_least_squares
 from fundscope.plans.benchmark import benchmark_monthly
 from fundscope.sources.tables import DEFAULT_BENCHMARK, Tables
@@ -240,6 +241,27 @@ def rolling_timing_models(spark: SparkSession, root: str, rf: float = RF, window
     return out.where("full").drop("full")
 
 
+def fund_rolling_performance(spark: SparkSession, root: str, lengths: tuple[int, ...] = (1, 3, 12)) -> DataFrame:
+    """Return and deepest fall of every fund over the past month, quarter and year, month by month, from its cleaned series.
+
+    Days are summed up once per month; windows of any length merge months.  A window that reaches back beyond the fund's first month is left out, and one
+    with a missing return has no figures.
+    """
+    days = fund_nav_cleaning(spark, root).select("fund", "date", "ret").withColumn("summary", day_summary(F.coalesce("ret", F.lit(0.0))))
+    months = days.groupBy("fund", F.trunc("date", "month").alias("month")).agg(
+        merged("date", "summary").alias("summary"), F.count("*").alias("days"), F.count(F.when(F.col("ret").isNull(), 1)).alias("missing"))
+    months = months.withColumn("number", F.year("month") * 12 + F.month("month"))
+    fund = Window.partitionBy("fund")
+    columns = []
+    for k in lengths:
+        w = fund.orderBy("number").rangeBetween(1 - k, 0)
+        columns.append(F.struct(F.lit(k).alias("months"), merged("month", "summary", w).alias("s"), F.sum("days").over(w).alias("observations"),
+                                (F.sum("missing").over(w) == 0).alias("whole"), (F.min("number").over(fund) <= F.col("number") - k).alias("full")))
+    x = months.select("fund", "month", F.array(*columns).alias("windows")).select("fund", "month", F.inline("windows")).where("full")
+    return x.select("fund", "month", "months", F.when(F.col("whole"), F.col("s.growth") - 1).alias("ret"),
+                    F.when(F.col("whole"), 1 - F.col("s.kept")).alias("max_drawdown"), "observations")
+
+
 STYLE_FACTORS = {"size": "size", "value": "book_to_price"}
 
 

@@ -159,3 +159,22 @@ def test_commentary_names_the_figures_of_the_other_reports(spark, data_dir):
         best = [name for gain, name in sorted(excess.get(account, []), key=lambda x: (-x[0], x[1])) if gain > 0][:3]
         assert row.adding_industries == ", ".join(best)
         assert f"added most to its excess return: {', '.join(best) or 'none'};" in row.commentary
+
+
+@pytest.mark.parametrize("table", ["sf0.001", "odd"])
+def test_fund_rolling_performance(spark, data_dir, table):
+    root, series = f"{data_dir}/{table}", {}
+    for r in nav_cleaning.fund_nav_cleaning(spark, root).orderBy("date").collect():
+        series.setdefault(r.fund, {}).setdefault(r.date.year * 12 + r.date.month, []).append(r.ret)
+    want = {}
+    for fund, months in series.items():
+        for last in months:
+            for k in (1, 3, 12):
+                if min(months) <= last - k:
+                    returns = [x for m in range(last - k + 1, last + 1) for x in months.get(m, [])]
+                    want[fund, last, k] = *((None, None) if None in returns else plain(returns)), len(returns)
+    found = {(r.fund, r.month.year * 12 + r.month.month, r.months): (r.ret, r.max_drawdown, r.observations)
+             for r in nav_cleaning.fund_rolling_performance(spark, root).collect()}
+    assert found.keys() == want.keys()
+    assert all(found[k] == v or found[k] == pytest.approx(v, abs=1e-9) for k, v in want.items())
+    assert {k for _, _, k in want} == {1, 3, 12}
