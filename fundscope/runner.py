@@ -33,11 +33,11 @@ from pyspark.sql import functions as F
 
 from fundscope.operators.materialize import materialize
 from fundscope.plans import (account_history, account_metrics, dimensions, holdings, ledger, ledger_close, nav_cleaning, peers, positions, rank_history,
-                             reports, unit_nav, universe, valuation)
+                             reports, restatements, unit_nav, universe, valuation)
 from fundscope.sources.slices import refresh, rows_digest
 from fundscope.sources.sinks import typed_result, upsert, write_version
 
-MODULES = (account_history, account_metrics, dimensions, holdings, ledger, ledger_close, nav_cleaning, peers, positions, rank_history, reports, unit_nav,
+MODULES = (account_history, account_metrics, dimensions, holdings, ledger, ledger_close, nav_cleaning, peers, positions, rank_history, reports, restatements, unit_nav,
            universe, valuation)
 
 # job name -> (function, mode, keys or slice columns, decimal measures, scope)
