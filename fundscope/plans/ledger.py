@@ -405,10 +405,17 @@ def _ledger(spark: SparkSession, root: str) -> tuple[Tables, Ledger]:
     return t, Ledger(t, valid_trades(t.trades()), shared=True)
 
 
+def _booked_ledger(spark: SparkSession, root: str) -> tuple[Tables, Ledger]:
+    """The same ledger booked in one pass, for jobs that need no matching of single lots."""
+    from fundscope.plans.lot_book import BookedLedger, booked_days  # builds on this module
+    t = Tables(spark, root)
+    booked = stored(spark, root, "ledger_booked", ["trades"], lambda: booked_days(valid_trades(t.trades())).drop("lots"))
+    return t, BookedLedger(t, booked)
+
+
 def trade_ledger_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily profit decomposition, position and turnover per account, security and CN trading day."""
-    t, lg = _ledger(spark, root)
-    return ledger_daily(t, lg)
+    return ledger_daily(*_booked_ledger(spark, root))
 
 
 def dividend_income(spark: SparkSession, root: str) -> DataFrame:
@@ -449,7 +456,7 @@ def fifo_ordinary_lots(spark: SparkSession, root: str) -> DataFrame:
 
 def unrealised_profit(spark: SparkSession, root: str) -> DataFrame:
     """Open lots marked to the day's close: unrealised profit per account, security, day and lot type."""
-    t, lg = _ledger(spark, root)
+    t, lg = _booked_ledger(spark, root)
     x = _marked(t, lg.daily_state())
     parts = [F.struct(F.lit("ordinary").alias("lot_type"), F.col("ord_vol").alias("open_volume"),
                       F.col("u_ordinary").alias("unrealised"))]
