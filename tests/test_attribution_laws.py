@@ -1,3 +1,6 @@
+import datetime as dt
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +94,32 @@ def test_class_ratios_sum_to_one(spark, data_dir):
     c = positions.account_class_allocation(spark, f"{data_dir}/sf0.001")
     for r in c.groupBy("account", "date").agg(F.sum("ratio").alias("s")).collect():
         assert r.s == pytest.approx(1.0, abs=1e-9)
+
+
+@pytest.mark.parametrize("job", [holdings.industry_brinson])
+def test_days_are_not_shuffled_style_by_style(spark, table_dir, job):
+    """What is listed for each fund, day and style is many times the holdings, so it is listed after the last shuffle."""
+    day = d("2021-01-04")
+    root = table_dir({
+        "fund_holdings": [("f", "fund", day, "S1", 0.6, "stock", 1.0), ("IX0300", "index", day, "S2", 0.5, "stock", None)],
+        "daily_quotes": [], "fund_nav": [], "securities": [], "security_classes": [], "trading_days": weekdays("2021-01-04", "2021-01-08")})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(fund#" in plan
+    assert not re.search(r"hashpartitioning\(fund#\d+, date#\d+, (standard|style_type)#", plan)
+
+
+def test_styles_change_within_a_month(spark, table_dir):
+    stamp = dt.datetime(2021, 1, 1)
+    root = table_dir({
+        "fund_holdings": [("f", "fund", d("2021-01-04"), "S1", 0.5, "stock", 1.0), ("f", "fund", d("2021-01-07"), "S1", 0.4, "stock", 1.0)],
+        "daily_quotes": [("S1", d("2021-01-06"), "exch", 1.1, 1.0, None, None, None, None)], "fund_nav": [], "securities": [],
+        "security_classes": [("S1", "sw", d("2021-01-05"), "banks", None, None, stamp), ("S1", "sw", d("2021-01-06"), "energy", None, None, stamp)],
+        "trading_days": weekdays("2021-01-04", "2021-01-07")})
+    rows = holdings.holdings_attribution_daily(spark, root).where("style_type = 'sw'").orderBy("date").collect()
+    assert [(r.date.day, r.style, r.weight) for r in rows] == [(4, "other", 0.5), (5, "banks", 0.5), (6, "energy", 0.5), (7, "energy", 0.4)]
+    assert [r.contribution for r in rows] == pytest.approx([0.0, 0.0, 0.05, 0.0])
