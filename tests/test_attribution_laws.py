@@ -96,7 +96,7 @@ def test_class_ratios_sum_to_one(spark, data_dir):
         assert r.s == pytest.approx(1.0, abs=1e-9)
 
 
-@pytest.mark.parametrize("job", [holdings.industry_brinson])
+@pytest.mark.parametrize("job", [holdings.industry_brinson, holdings.linked_contribution])
 def test_days_are_not_shuffled_style_by_style(spark, table_dir, job):
     """What is listed for each fund, day and style is many times the holdings, so it is listed after the last shuffle."""
     day = d("2021-01-04")
