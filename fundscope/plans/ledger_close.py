@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundscope.operators.materialize import materialize
-from fundscope.plans.ledger import DAILY_COLUMNS, LOT_COLUMNS, Ledger, exchange_closes, ledger_daily, open_lots, valid_trades
-from fundscope.plans.lot_book import BookedLedger, booked_days
+from fundscope.plans.ledger import DAILY_COLUMNS, LOT_COLUMNS, Ledger, exchange_closes, ledger_daily, open_lots, sound_trades
+from fundscope.plans.lot_book import BookedLedger, as_lots, booked_days, lots_after
 from fundscope.sources.slices import finished_slices, read_slices, write_slices
 from fundscope.sources.tables import Tables
 
@@ -34,19 +34,13 @@ def marked_lots(t: Tables, lots: DataFrame, as_of: str) -> DataFrame:
 def ledger_daily_close(spark: SparkSession, root: str, as_of: str = "2023-12-29") -> DataFrame:
     """Every lot still open at the end of ``as_of`` with its cost, age and unrealised profit."""
     t = Tables(spark, root)
-    return marked_lots(t, open_lots(t, Ledger(t, valid_trades(t.trades()), shared=True), as_of), as_of)
+    return marked_lots(t, open_lots(t, Ledger(t, sound_trades(t.trades())), as_of), as_of)
 
 
 def _days_from(day: dt.date | None) -> int | None:
     return None if day is None else (day - dt.date(1970, 1, 1)).days
 
 
-def _as_lots(x: str = "lots") -> Column:
-    """Booked lots under the names of saved ones."""
-    return F.inline(F.transform(x, lambda lot: F.struct(
-        lot["pool"].alias("lot_type"), lot["seq"].alias("seq"), F.date_from_unix_date(lot["day"]).alias("date"), lot["cost"].alias("cost"), lot["volume"].alias("volume"))))
-
-
 def close_until(spark: SparkSession, root: str, out: str, until: str, since: str | None = None) -> DataFrame:
     """Write the ledger rows and open lots of all trading days not yet closed, up to ``until``; returns that day's marked lots.
 
@@ -61,7 +55,7 @@ def close_until(spark: SparkSession, root: str, out: str, until: str, since: str
         if last is not None:
             trades = trades.where(F.col("date") > F.lit(last))
             saved = read_lots(spark, out).where(F.col("day") == F.lit(last))
-        booked = materialize(booked_days(valid_trades(trades), saved, _days_from(last), every_day=True))
+        booked = materialize(booked_days(sound_trades(trades), saved, _days_from(last), every_day=True))
         days = t.trading_days().where(F.col("date") <= F.lit(end)).select("date").distinct()
         if last is not None:
             days = days.where(F.col("date") > F.lit(last))
@@ -71,7 +65,7 @@ def close_until(spark: SparkSession, root: str, out: str, until: str, since: str
         following = F.lead("date").over(Window.partitionBy("account", "code").orderBy("date"))
         held = booked.withColumn("last", F.coalesce(F.date_sub(following, 1), F.lit(end))).where(F.size("lots") > 0)
         lots = (held.select("account", "code", "lots", F.explode(F.sequence("date", "last")).alias("day"))
-                .join(days.withColumnRenamed("date", "day"), "day", "left_semi").select("account", "code", "day", _as_lots()))
+                .join(days.withColumnRenamed("date", "day"), "day", "left_semi").select("account", "code", "day", as_lots()))
         stamp = F.lit(None).cast("string").alias("digest")
         write_slices(rows, days.select("date", stamp), f"{out}/ledger", "date")
         write_slices(lots, days.select(F.col("date").alias("day"), stamp), f"{out}/lots", "day")
@@ -88,20 +82,14 @@ def read_closed(spark: SparkSession, out: str) -> DataFrame:
     return read_slices(spark, f"{out}/ledger", "date", LEDGER_SCHEMA).select(DAILY_COLUMNS)
 
 
-def lots_after(valid: DataFrame) -> DataFrame:
-    """The lots that all given trades leave open, to be saved."""
-    last = booked_days(valid).where(F.size("lots") > 0)
-    return last.select("account", "code", _as_lots()).select(LOT_COLUMNS)
-
-
 def trade_ledger_resume(spark: SparkSession, root: str, stop_date: str = "2021-06-30", saved_lots: DataFrame | None = None) -> DataFrame:
     """The ledger after ``stop_date``, from the lots saved for that day and later trades only.
 
     ``saved_lots`` are what a first run saved.  Without them that run is made here, over the trades up to the stop date.
     """
     t, stop = Tables(spark, root), dt.date.fromisoformat(stop_date)
-    valid = valid_trades(t.trades())
+    trades = sound_trades(t.trades())
     if saved_lots is None:
-        saved_lots = materialize(lots_after(valid.where(F.col("date") <= F.lit(stop))))
-    booked = materialize(booked_days(valid.where(F.col("date") > F.lit(stop)), saved_lots, _days_from(stop)).drop("lots"))
+        saved_lots = materialize(lots_after(trades.where(F.col("date") <= F.lit(stop))))
+    booked = materialize(booked_days(trades.where(F.col("date") > F.lit(stop)), saved_lots, _days_from(stop)).drop("lots"))
     return ledger_daily(t, BookedLedger(t, booked)).where(F.col("date") > F.lit(stop))

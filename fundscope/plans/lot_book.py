@@ -8,27 +8,33 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, takewhile
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.plans.ledger import BUY, DIVIDEND, LOT_POOLS, SELL, Ledger
+from fundscope.plans.ledger import BUY, DIVIDEND, LOT_COLUMNS, LOT_POOLS, SELL, Ledger
 from fundscope.sources.tables import Tables
 
 ORDINARY = "ordinary"
 POOLS = [pool for pool, _, _ in LOT_POOLS]
-FLOWS = ["dividend", "intraday_profit", "turnover", *(f"{pool}_profit" for pool in (*POOLS, ORDINARY))]
-MEASURES = [*FLOWS, "ord_cost", "ord_dn", *(f"{part}__{pool}" for pool in POOLS for part in ("open_cost", "open_dn", "prev_cost"))]
-UNITS = ["ord_vol", *(f"{part}__{pool}" for pool in POOLS for part in ("open_units", "prev_units"))]
-#: What the daily ledger reads of a day: its profits and the lots open at its end in sums.
-DAY_STATE = ", ".join([*(f"{name} double" for name in MEASURES), *(f"{name} long" for name in UNITS)])
+#: What a day of trades brings, then the lots open at its end in sums: units, their cost, and their units times opening day.
+FLOWS = [*((name, "double") for name in ("dividend", "intraday_profit", "turnover", "buy_value", "sell_value", *(f"{pool}_profit" for pool in (*POOLS, ORDINARY)))),
+         *((name, "long") for name in ("matched_volume", "residual_buy", "residual_sell", *(f"taken__{pool}" for pool in POOLS)))]
+OPEN = [("ord_vol", "long"), ("ord_cost", "double"), ("ord_dn", "double"), *(
+    (f"{part}__{pool}", "long" if part.endswith("units") else "double") for pool in POOLS for part in ("open_units", "open_cost", "open_dn", "prev_units", "prev_cost"))]
+DAY_STATE = ", ".join(f"{name} {kind}" for name, kind in (*FLOWS, *OPEN))
+NO_FLOWS = tuple(0.0 if kind == "double" else 0 for _, kind in FLOWS)
 LOTS = "array<struct<pool: string, day: int, seq: long, cost: double, volume: long>>"
 #: Rows and lots in one batch of results.
 BATCH = 50_000
+#: So many lots are added up anew each day; sums over more are carried along.
+FEW = 20
+ARROW = {"double": pa.float64(), "long": pa.int64(), "int": pa.int32(), "string": pa.string()}
+PRICED = {flag: (pool, priced) for pool, flag, priced in LOT_POOLS}
 
 
 class Trade(NamedTuple):
@@ -52,109 +58,166 @@ class Lot(NamedTuple):
     volume: int
 
 
+def _totals(lots: Iterable[Lot]) -> tuple[int, float, float]:
+    units, cost, days = 0, 0.0, 0.0
+    for lot in lots:
+        units += lot.volume
+        cost += abs(lot.volume) * lot.cost
+        days += abs(lot.volume) * lot.day
+    return units, cost, days
+
+
 class LotBook:
     """Lots by pool, oldest first."""
 
     def __init__(self, lots: Iterable[tuple]):
-        self.pools = {pool: deque() for pool in (*(name for name, _, _ in LOT_POOLS), ORDINARY)}
+        self.pools = {pool: deque() for pool in (*POOLS, ORDINARY)}
         for lot in lots:
             self.pools[lot[0]].append(Lot(*lot))
+        self.sums = {pool: _totals(own) for pool, own in self.pools.items()}
 
     def lots(self) -> list[tuple]:
         return [tuple(lot) for pool in self.pools.values() for lot in pool]
 
+    def _add(self, pool: str, day: int, cost: float, volume: int) -> None:
+        units, costs, days = self.sums[pool]
+        self.sums[pool] = units + volume, costs + abs(volume) * cost, days + abs(volume) * day
+
+    def _open(self, lot: Lot) -> None:
+        self.pools[lot.pool].append(lot)
+        self._add(lot.pool, lot.day, lot.cost, lot.volume)
+
     def _close(self, pool: str, trade: Trade, volume: int) -> tuple[int, float]:
         """Match up to ``volume`` (negative: sold) against the pool's oldest lots of the other side; what is left of it, and the profit."""
         lots, profit = self.pools[pool], 0.0
         while volume and lots and lots[0].volume * volume < 0 and (pool == ORDINARY or lots[0].day < trade.day):
-            lot = lots.popleft()
+            lot = lots[0]
             taken = min(abs(lot.volume), abs(volume)) * (1 if lot.volume > 0 else -1)
             profit += taken * (trade.price - lot.cost)
             volume += taken
-            if lot.volume != taken:
-                lots.appendleft(lot._replace(volume=lot.volume - taken))
+            if lot.volume == taken:
+                lots.popleft()
+            else:
+                lots[0] = lot._replace(volume=lot.volume - taken)
+            units, cost, days = self.sums[pool]
+            self.sums[pool] = units - taken, cost - abs(taken) * lot.cost, days - abs(taken) * lot.day
         return volume, profit
 
-    def book(self, trades: list[Trade]) -> dict:
-        """Book the trades of one day, in order of time and seq; the day's profits and the lots open at its end."""
-        day, row = trades[0].day, {f"{pool}_profit": 0.0 for pool in self.pools}
-        value = {flag: sum(abs(t.volume) * t.price for t in trades if t.flag == flag) for flag in (BUY, SELL, "4015")}
-        dividend = sum(t.price for t in trades if t.flag == DIVIDEND)
-        sides = {flag: [t for t in trades if t.flag == flag] for flag in (BUY, SELL)}
-        both = min(sum(abs(t.volume) for t in side) for side in sides.values())
-        intraday = 0.0
-        for flag, side in sides.items():
-            sign, matched = (-1 if flag == BUY else 1), both
-            for trade in side:
-                now = min(matched, abs(trade.volume))
-                matched -= now
-                intraday += sign * now * trade.price
-                volume = -sign * (abs(trade.volume) - now)
-                for pool in self.pools if flag == SELL else (ORDINARY,):
-                    volume, profit = self._close(pool, trade, volume)
-                    row[f"{pool}_profit"] += profit
-                if volume:
-                    self.pools[ORDINARY].append(Lot(ORDINARY, day, trade.seq, trade.price, volume))
-        for pool, granted, priced in LOT_POOLS:
-            self.pools[pool].extend(Lot(pool, day, t.seq, t.price if priced else 0.0, t.volume) for t in trades if t.flag == granted)
-        row |= {"dividend": dividend, "intraday_profit": intraday, "turnover": sum(value.values()) + dividend}
-        return row | self.state(day)
-
-    def state(self, day: int) -> dict:
-        """The lots at the end of ``day`` in sums: open units, their cost, and their units times opening day."""
-        def totals(lots: Iterable[Lot]) -> tuple[int, float, float]:
-            lots = list(lots)
-            return (sum(lot.volume for lot in lots), float(sum(abs(lot.volume) * lot.cost for lot in lots)), float(sum(abs(lot.volume) * lot.day for lot in lots)))
-
-        state = dict(zip(("ord_vol", "ord_cost", "ord_dn"), totals(self.pools[ORDINARY]), strict=True))
-        for pool, _, _ in LOT_POOLS:
-            state |= dict(zip((f"open_units__{pool}", f"open_cost__{pool}", f"open_dn__{pool}"), totals(self.pools[pool]), strict=True))
-            earlier = takewhile(lambda lot: lot.day < day, self.pools[pool])
-            state |= dict(zip((f"prev_units__{pool}", f"prev_cost__{pool}"), totals(earlier), strict=False))
+    def book(self, trades: list[Trade]) -> tuple:
+        """Book the trades of one day, in order of time and seq; the day's FLOWS and the lots OPEN at its end."""
+        day, bought, sold = trades[0].day, 0, 0
+        dividend = intraday = buy_value = sell_value = bonus_value = 0.0
+        for trade in trades:
+            if trade.flag == BUY:
+                bought += trade.volume
+                buy_value += trade.volume * trade.price
+            elif trade.flag == SELL:
+                sold -= trade.volume
+                sell_value -= trade.volume * trade.price
+            elif trade.flag == DIVIDEND:
+                dividend += trade.price
+            elif trade.flag == "4015":
+                bonus_value += trade.volume * trade.price
+        both = min(bought, sold)
+        matched = {BUY: both, SELL: both}
+        profits, taken = dict.fromkeys(self.pools, 0.0), dict.fromkeys(POOLS, 0)
+        for trade in trades:
+            if trade.flag not in matched:
+                continue
+            sign = -1 if trade.flag == BUY else 1
+            now = min(matched[trade.flag], abs(trade.volume))
+            matched[trade.flag] -= now
+            intraday += sign * now * trade.price
+            volume = trade.volume + sign * now
+            if volume < 0:
+                for pool in POOLS:
+                    if self.pools[pool]:
+                        left, profit = self._close(pool, trade, volume)
+                        taken[pool] += left - volume
+                        profits[pool] += profit
+                        volume = left
+            if volume:
+                volume, profit = self._close(ORDINARY, trade, volume)
+                profits[ORDINARY] += profit
+            if volume:
+                self._open(Lot(ORDINARY, day, trade.seq, trade.price, volume))
+        granted = {}
+        for trade in trades:
+            if trade.flag in PRICED:
+                pool, priced = PRICED[trade.flag]
+                lot = Lot(pool, day, trade.seq, trade.price if priced else 0.0, trade.volume)
+                self._open(lot)
+                granted.setdefault(pool, []).append(lot)
+        return (dividend, intraday, buy_value + sell_value + bonus_value + dividend, buy_value, sell_value, *profits.values(),
+                both, bought - both, sold - both, *taken.values(), *self.state(granted))
+
+    def state(self, granted: dict[str, list[Lot]] | None = None) -> tuple:
+        """The OPEN lots; those ``granted`` on the same day are not among the earlier ones of their pool."""
+        for pool, lots in self.pools.items():
+            if len(lots) <= FEW:
+                self.sums[pool] = _totals(lots)
+        state = self.sums[ORDINARY]
+        for pool in POOLS:
+            units, cost, _ = self.sums[pool]
+            if granted and pool in granted:
+                new = _totals(granted[pool])
+                units, cost = units - new[0], cost - new[1] if units > new[0] else 0.0
+            state += (*self.sums[pool], units, cost)
         return state
 
 
+def as_batch(rows: list[tuple], fields: list[tuple[str, str | pa.DataType]]) -> pa.RecordBatch:
+    """Rows as an Arrow batch with the given names and types."""
+    columns = zip(*rows, strict=True) if rows else [()] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(column, ARROW.get(kind, kind)) for column, (_, kind) in zip(columns, fields, strict=True)], names=[name for name, _ in fields])
+
+
+def by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    """Each account and security (the first two columns) with its rows; of equal rows in a row one counts."""
+    rows = (row for batch in batches for row in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns), strict=True))
+    for key, own in groupby(rows, key=itemgetter(0, 1)):
+        yield key, (row for row, _ in groupby(own))
+
+
 def _booked(opened: int | None, every_day: bool) -> Callable:
     lot = pa.struct([("pool", pa.string()), ("day", pa.int32()), ("seq", pa.int64()), ("cost", pa.float64()), ("volume", pa.int64())])
-    schema = pa.schema([("account", pa.int64()), ("code", pa.string()), ("day", pa.int32()), *((name, pa.float64()) for name in MEASURES),
-                        *((name, pa.int64()) for name in UNITS), ("lots", pa.list_(lot))])
+    fields = [("account", "long"), ("code", "string"), ("day", "int"), *FLOWS, *OPEN, ("lots", pa.list_(lot))]
 
-    def days(rows: Iterator[dict]) -> Iterator[dict]:
+    def days(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Each key's days; its last one always has lots."""
-        for (account, code), own in groupby(rows, key=itemgetter("account", "code")):
+        for key, own in by_key(batches):
             book, row = LotBook([]), None
-            for (pool_first, day), group in groupby(own, key=lambda r: (r["pool"] is not None, r["day"] if r["pool"] is None else opened)):
+            for (saved, day), group in groupby(own, key=lambda r: (r[8] is not None, r[2] if r[8] is None else opened)):
                 if row:
-                    yield row
-                if pool_first:
-                    book = LotBook((r["pool"], r["day"], r["seq"], r["price"], r["volume"]) for r in group)
-                    state = dict.fromkeys(FLOWS, 0.0) | book.state(day)
+                    yield (*row, lots)
+                if saved:
+                    book = LotBook((pool, bought, seq, price, volume) for _, _, bought, _, seq, _, price, volume, pool in group)
+                    state = NO_FLOWS + book.state()
                 else:
-                    state = book.book([Trade(day, r["time"], r["seq"], r["flag"], r["price"], r["volume"]) for r in group])
-                row = {"account": account, "code": code, "day": day, "lots": book.lots() if every_day else [], **state}
-            yield row | {"lots": book.lots()}
+                    state = book.book([Trade(*r[2:8]) for r in group])
+                row, lots = (*key, day, *state), book.lots() if every_day else []
+            yield (*row, book.lots())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for row in days(row for batch in batches for row in batch.to_pylist()):
-            row["lots"] = [dict(zip(Lot._fields, x, strict=True)) for x in row["lots"]]
+        for row in days(batches):
             held.append(row)
-            size += 1 + len(row["lots"])
+            size += 1 + len(row[-1])
             if size >= BATCH:
-                yield pa.RecordBatch.from_pylist(held, schema)
+                yield as_batch(held, fields)
                 held, size = [], 0
-        yield pa.RecordBatch.from_pylist(held, schema)
+        yield as_batch(held, fields)
     return run
 
 
-def booked_days(valid: DataFrame, lots: DataFrame | None = None, opened: int | None = None, every_day: bool = False) -> DataFrame:
+def booked_days(trades: DataFrame, lots: DataFrame | None = None, opened: int | None = None, every_day: bool = False) -> DataFrame:
     """account, code, date, DAY_STATE and lots for each day with trades.
 
-    ``lots`` (LOT_COLUMNS of the ledger) are open at the end of the day ``opened`` (days since 1970), which then has a row too.  The lots behind a row are
-    given for the last row of each account and security, or for every day.
+    ``trades`` break no rule; copies of one count once.  ``lots`` (LOT_COLUMNS of the ledger) are open at the end of the day ``opened`` (days since 1970),
+    which then has a row too.  The lots behind a row are given for the last row of each account and security, or for every day.
     """
-    rows = valid.select("account", "code", F.unix_date("date").alias("day"), F.unix_micros(F.col("time").cast("timestamp")).alias("time"), "seq", "flag", "price", "volume",
-                        F.lit(None).cast("string").alias("pool"))
+    rows = trades.select("account", "code", F.unix_date("date").alias("day"), F.unix_micros(F.col("time").cast("timestamp")).alias("time"), "seq", "flag", "price", "volume",
+                         F.lit(None).cast("string").alias("pool"))
     if lots is not None:
         rows = rows.unionByName(lots.select("account", "code", F.unix_date("date").alias("day"), F.lit(0).cast("long").alias("time"), "seq", F.lit(None).cast("string").alias("flag"),
                                             F.col("cost").alias("price"), "volume", F.col("lot_type").alias("pool")))
@@ -163,6 +226,18 @@ def booked_days(valid: DataFrame, lots: DataFrame | None = None, opened: int | N
     return booked.withColumn("date", F.date_from_unix_date("day")).drop("day")
 
 
+def as_lots(x: str = "lots") -> Column:
+    """Booked lots under the names of saved ones."""
+    return F.inline(F.transform(x, lambda lot: F.struct(
+        lot["pool"].alias("lot_type"), lot["seq"].alias("seq"), F.date_from_unix_date(lot["day"]).alias("date"), lot["cost"].alias("cost"), lot["volume"].alias("volume"))))
+
+
+def lots_after(trades: DataFrame) -> DataFrame:
+    """The lots that all given trades leave open, to be saved."""
+    last = booked_days(trades).where(F.size("lots") > 0)
+    return last.select("account", "code", as_lots()).select(LOT_COLUMNS)
+
+
 class BookedLedger(Ledger):
     """The ledger over days that are already booked."""
 

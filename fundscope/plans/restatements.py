@@ -8,87 +8,85 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundscope.operators.materialize import materialize
-from fundscope.plans.ledger import KD, PROFITS, ledger_daily, trade_ledger_daily, valid_trades
-from fundscope.plans.lot_book import BATCH, DAY_STATE, FLOWS, MEASURES, UNITS, BookedLedger, LotBook, Trade
+from fundscope.plans.ledger import K, KD, PROFITS, exchange_closes, sound_trades
+from fundscope.plans.lot_book import BATCH, FLOWS, NO_FLOWS, OPEN, LotBook, Trade, as_batch, by_key
 from fundscope.sources.tables import Tables
 
 #: Differences in money up to this are rounding.
 SAME = 0.005
+#: What a version says of a day: position, realised profit, and the units and cost that are marked to the day's close.
+FIGURES = [("position", "long"), ("realised", "double"), ("units", "long"), ("cost", "double")]
+NAMES = [name for name, _ in (*FLOWS, *OPEN)]
+REALISED, UNITS, MARKED, COSTS = ([NAMES.index(name) for name in NAMES if name.startswith(start)] for start in (tuple(PROFITS), "open_units", "prev_units", "prev_cost"))
+VOLUME, COST = NAMES.index("ord_vol"), NAMES.index("ord_cost")
 
 
-def _published(own: Iterator[dict]) -> Iterator[dict]:
-    """Day states of one account and security as they were known at the end of each day on which some trade was still missing.
+def _figures(state: tuple) -> tuple:
+    volume = state[VOLUME]
+    return (volume + sum(state[i] for i in UNITS), sum(state[i] for i in REALISED), volume + sum(state[i] for i in MARKED),
+            (state[COST] if volume > 0 else -state[COST]) + sum(state[i] for i in COSTS))
+
+
+def _versions(own: Iterator[tuple]) -> Iterator[tuple]:
+    """Each day of one account and security at whose end some trade was still missing: its latest booking time, and FIGURES as published and as restated.
 
     The full book runs along; for the days with missing trades, the lots before the first of them are taken and the known trades booked again from there.
     """
     book, recent = LotBook([]), deque()  # days from the first with a missing trade on: day, lots before it, trades
-    for (day, trades), (following, _) in pairwise([*((day, list(group)) for day, group in groupby(own, key=itemgetter("day"))), (None, None)]):
-        booked = [(Trade(day, r["time"], r["seq"], r["flag"], r["price"], r["volume"]), r["booked"], r["booked_at"]) for r in trades]
+    for (day, trades), (following, _) in pairwise([*((day, list(group)) for day, group in groupby(own, key=itemgetter(2))), (None, None)]):
+        booked = [(Trade(*r[2:8]), r[8], r[9]) for r in trades]
         late = any(at > day for _, at, _ in booked)
         if late or recent:
             recent.append((day, book.lots() if late else None, booked))
-        book.book([trade for trade, _, _ in booked])
+        restated = book.book([trade for trade, _, _ in booked])
         while recent and (following is None or day < following):
             while recent and all(at <= day for _, at, _ in recent[0][2]):
                 recent.popleft()
             if not recent:
                 break
-            known, state = LotBook(recent[0][1]), dict.fromkeys(FLOWS, 0.0)
+            known, published = LotBook(recent[0][1]), None
             for at, _, rows in recent:
                 if usual := [trade for trade, booked_on, _ in rows if booked_on <= day]:
-                    flows = known.book(usual)
-                    state = flows if at == day else state
+                    state = known.book(usual)
+                    published = state if at == day else None
             missing = max(stamp for _, _, rows in recent for _, booked_on, stamp in rows if booked_on > day)
-            yield state | known.state(day) | {"day": day, "last_booked": missing}
-            day += 1
+            yield day, missing, *_figures(published or NO_FLOWS + known.state()), *_figures(restated or NO_FLOWS + book.state())
+            day, restated = day + 1, None
 
 
 def _run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("account", pa.int64()), ("code", pa.string()), ("day", pa.int32()), ("last_booked", pa.int64()),
-                        *((name, pa.float64()) for name in MEASURES), *((name, pa.int64()) for name in UNITS)])
+    fields = [("account", "long"), ("code", "string"), ("day", "int"), ("last_booked", "long"), *((f"{name}_{version}", kind) for version in ("published", "restated") for name, kind in FIGURES)]
     held = []
-    for (account, code), own in groupby((row for batch in batches for row in batch.to_pylist()), key=itemgetter("account", "code")):
-        for row in _published(own):
-            held.append({"account": account, "code": code, **row})
+    for key, own in by_key(batches):
+        for row in _versions(own):
+            held.append((*key, *row))
             if len(held) >= BATCH:
-                yield pa.RecordBatch.from_pylist(held, schema)
+                yield as_batch(held, fields)
                 held = []
-    yield pa.RecordBatch.from_pylist(held, schema)
-
-
-class PublishedLedger(BookedLedger):
-    """Day states as they were published; days in between are not filled in."""
-
-    def daily_state(self) -> DataFrame:
-        return self.booked
+    yield as_batch(held, fields)
 
 
 def ledger_restatements(spark: SparkSession, root: str) -> DataFrame:
     """Profit and position of every ledger day before and after its late trades, where they differ.
 
-    A day was published from the trades booked before its midnight.  Only accounts and securities with late trades are booked again, and only from the
-    first missing trade on.
+    A day was published from the trades booked before its midnight.  Only accounts and securities with late trades are booked, and known trades only
+    from the first missing one on.
     """
     t = Tables(spark, root)
-    valid = valid_trades(t.trades())
-    late = valid.where(F.to_date("booked_at") > F.col("date")).select("account", "code").distinct()
-    rows = valid.join(late, ["account", "code"], "left_semi").select(
-        "account", "code", F.unix_date("date").alias("day"), F.unix_micros(F.col("time").cast("timestamp")).alias("time"), "seq", "flag", "price", "volume",
+    late = F.max(F.to_date("booked_at") > F.col("date")).over(Window.partitionBy(*K))
+    trades = sound_trades(t.trades()).repartition(*K).withColumn("late", late).where("late").select(
+        *K, F.unix_date("date").alias("day"), F.unix_micros(F.col("time").cast("timestamp")).alias("time"), "seq", "flag", "price", "volume",
         F.unix_date(F.to_date("booked_at")).alias("booked"), F.unix_micros(F.col("booked_at").cast("timestamp")).alias("booked_at"))
-    states = (rows.repartition("account", "code").sortWithinPartitions("account", "code", "day", "time", "seq")
-              .mapInArrow(_run, f"account long, code string, day int, last_booked long, {DAY_STATE}"))
-    states = materialize(states.withColumn("date", F.date_from_unix_date("day")).join(t.trading_days().select("date"), "date", "left_semi"))
-    realised = sum((F.col(c) for c in PROFITS[1:]), F.col(PROFITS[0]))
-
-    def version(ledger: DataFrame, name: str) -> DataFrame:
-        return ledger.select(*KD, F.col("position").alias(f"position_{name}"), realised.alias(f"realised_{name}"), F.col("unrealised_profit").alias(f"unrealised_{name}"))
-
-    x = version(ledger_daily(t, PublishedLedger(t, states)), "published").join(version(trade_ledger_daily(spark, root), "restated"), KD, "left")
-    x = x.fillna(0).join(states.select(*KD, F.timestamp_micros("last_booked").alias("last_booked")), KD)
+    figures = ", ".join(f"{name}_{version} {kind}" for version in ("published", "restated") for name, kind in FIGURES)
+    x = trades.sortWithinPartitions(*K, "day", "time", "seq").mapInArrow(_run, f"account long, code string, day int, last_booked long, {figures}")
+    x = x.withColumn("date", F.date_from_unix_date("day")).join(t.trading_days().select("date"), "date", "left_semi")
+    x = x.join(exchange_closes(t), ["code", "date"], "left")
+    for version in ("published", "restated"):
+        x = x.withColumn(f"unrealised_{version}", F.coalesce(F.col(f"units_{version}") * F.col("close") - F.col(f"cost_{version}"), F.lit(0.0)))
     changed = (F.col("position_published") != F.col("position_restated")) | (F.abs(F.col("realised_published") - F.col("realised_restated")) > SAME) | (
         F.abs(F.col("unrealised_published") - F.col("unrealised_restated")) > SAME)
-    return x.where(changed).select(*KD, *(f"{part}_{name}" for part in ("position", "realised", "unrealised") for name in ("published", "restated")), "last_booked")
+    return x.where(changed).select(*KD, *(f"{part}_{name}" for part in ("position", "realised", "unrealised") for name in ("published", "restated")),
+                                   F.timestamp_micros("last_booked").alias("last_booked"))
