@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.operators.materialize import materialize
@@ -55,15 +55,14 @@ def close_until(spark: SparkSession, root: str, out: str, until: str, since: str
         if last is not None:
             trades = trades.where(F.col("date") > F.lit(last))
             saved = read_lots(spark, out).where(F.col("day") == F.lit(last))
-        booked = materialize(booked_days(sound_trades(trades), saved, _days_from(last), every_day=True))
+        booked = materialize(booked_days(sound_trades(trades), saved, _days_from(last), lots_of="every day"))
         days = t.trading_days().where(F.col("date") <= F.lit(end)).select("date").distinct()
         if last is not None:
             days = days.where(F.col("date") > F.lit(last))
         days = materialize(days)
         rows = ledger_daily(t, BookedLedger(t, booked.drop("lots"))).join(days, "date", "left_semi")
         # the lots after a day of trades stay open until the next one
-        following = F.lead("date").over(Window.partitionBy("account", "code").orderBy("date"))
-        held = booked.withColumn("last", F.coalesce(F.date_sub(following, 1), F.lit(end))).where(F.size("lots") > 0)
+        held = booked.withColumn("last", F.coalesce(F.date_sub("following", 1), F.lit(end))).where(F.size("lots") > 0)
         lots = (held.select("account", "code", "lots", F.explode(F.sequence("date", "last")).alias("day"))
                 .join(days.withColumnRenamed("date", "day"), "day", "left_semi").select("account", "code", "day", as_lots()))
         stamp = F.lit(None).cast("string").alias("digest")

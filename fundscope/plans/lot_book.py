@@ -1,14 +1,15 @@
 """The open lots of an account and security, carried forward one day of trades at a time.
 
 Booking goes through each account and security once, in order, and holds only its open lots, so any run can start from lots that an earlier
-one saved: the nightly close, a restart and the ledger stream all do.
+one saved: the nightly close, a restart and the ledger stream all do.  A lot is what is left of an opening trade, a tuple with the fields of
+LOTS; the volume of a short lot is negative.
 """
 
 from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -29,12 +30,17 @@ OPEN = [("ord_vol", "long"), ("ord_cost", "double"), ("ord_dn", "double"), *(
 DAY_STATE = ", ".join(f"{name} {kind}" for name, kind in (*FLOWS, *OPEN))
 NO_FLOWS = tuple(0.0 if kind == "double" else 0 for _, kind in FLOWS)
 LOTS = "array<struct<pool: string, day: int, seq: long, cost: double, volume: long>>"
-#: Rows and lots in one batch of results.
-BATCH = 50_000
+#: Rows and lots in one batch of results; few enough to stay in the processor's cache until they are put into columns.
+BATCH = 2_000
+#: So many trades are sorted at once, which takes some 30 MB however many there are in all.
+SORTED = 250_000
 #: So many lots are added up anew each day; sums over more are carried along.
 FEW = 20
 ARROW = {"double": pa.float64(), "long": pa.int64(), "int": pa.int32(), "string": pa.string()}
 PRICED = {flag: (pool, priced) for pool, flag, priced in LOT_POOLS}
+BONUS = next(flag for pool, flag, _ in LOT_POOLS if pool == "bonus")
+#: What days without special lots have of them.
+NO_PROFITS, NOTHING_TAKEN, NO_SPECIAL_LOTS = (0.0,) * len(POOLS), (0,) * len(POOLS), (0, 0.0, 0.0, 0, 0.0) * len(POOLS)
 
 
 class Trade(NamedTuple):
@@ -48,22 +54,13 @@ class Trade(NamedTuple):
     volume: int
 
 
-class Lot(NamedTuple):
-    """What is left of an opening trade; the volume of a short lot is negative."""
-
-    pool: str
-    day: int
-    seq: int
-    cost: float
-    volume: int
-
-
-def _totals(lots: Iterable[Lot]) -> tuple[int, float, float]:
+def _totals(lots: Iterable[tuple]) -> tuple[int, float, float]:
     units, cost, days = 0, 0.0, 0.0
-    for lot in lots:
-        units += lot.volume
-        cost += abs(lot.volume) * lot.cost
-        days += abs(lot.volume) * lot.day
+    for _, day, _, price, volume in lots:
+        size = abs(volume)
+        units += volume
+        cost += size * price
+        days += size * day
     return units, cost, days
 
 
@@ -73,89 +70,114 @@ class LotBook:
     def __init__(self, lots: Iterable[tuple]):
         self.pools = {pool: deque() for pool in (*POOLS, ORDINARY)}
         for lot in lots:
-            self.pools[lot[0]].append(Lot(*lot))
+            self.pools[lot[0]].append(tuple(lot))
         self.sums = {pool: _totals(own) for pool, own in self.pools.items()}
+        self.changed = set()  # pools whose sums are to be added up anew if they have few lots
+        self.special = any(self.pools[pool] for pool in POOLS)
 
     def lots(self) -> list[tuple]:
-        return [tuple(lot) for pool in self.pools.values() for lot in pool]
+        return [lot for pool in self.pools.values() for lot in pool]
 
-    def _add(self, pool: str, day: int, cost: float, volume: int) -> None:
+    def _open(self, lot: tuple) -> None:
+        pool, day, _, cost, volume = lot
+        self.pools[pool].append(lot)
+        self.changed.add(pool)
         units, costs, days = self.sums[pool]
-        self.sums[pool] = units + volume, costs + abs(volume) * cost, days + abs(volume) * day
-
-    def _open(self, lot: Lot) -> None:
-        self.pools[lot.pool].append(lot)
-        self._add(lot.pool, lot.day, lot.cost, lot.volume)
+        size = abs(volume)
+        self.sums[pool] = units + volume, costs + size * cost, days + size * day
 
-    def _close(self, pool: str, trade: Trade, volume: int) -> tuple[int, float]:
+    def _close(self, pool: str, today: int, price: float, volume: int) -> tuple[int, float]:
         """Match up to ``volume`` (negative: sold) against the pool's oldest lots of the other side; what is left of it, and the profit."""
         lots, profit = self.pools[pool], 0.0
-        while volume and lots and lots[0].volume * volume < 0 and (pool == ORDINARY or lots[0].day < trade.day):
-            lot = lots[0]
-            taken = min(abs(lot.volume), abs(volume)) * (1 if lot.volume > 0 else -1)
-            profit += taken * (trade.price - lot.cost)
+        if not lots or lots[0][4] * volume >= 0:
+            return volume, profit
+        units, costs, days = self.sums[pool]
+        while volume and lots:
+            _, day, seq, cost, held = lots[0]
+            if held * volume >= 0 or (day >= today and pool != ORDINARY):
+                break
+            size = min(abs(held), abs(volume))
+            taken = size if held > 0 else -size
+            profit += taken * (price - cost)
             volume += taken
-            if lot.volume == taken:
+            if held == taken:
                 lots.popleft()
             else:
-                lots[0] = lot._replace(volume=lot.volume - taken)
-            units, cost, days = self.sums[pool]
-            self.sums[pool] = units - taken, cost - abs(taken) * lot.cost, days - abs(taken) * lot.day
+                lots[0] = (pool, day, seq, cost, held - taken)
+            units, costs, days = units - taken, costs - size * cost, days - size * day
+        self.sums[pool] = units, costs, days
+        self.changed.add(pool)
         return volume, profit
 
-    def book(self, trades: list[Trade]) -> tuple:
-        """Book the trades of one day, in order of time and seq; the day's FLOWS and the lots OPEN at its end."""
-        day, bought, sold = trades[0].day, 0, 0
-        dividend = intraday = buy_value = sell_value = bonus_value = 0.0
-        for trade in trades:
-            if trade.flag == BUY:
-                bought += trade.volume
-                buy_value += trade.volume * trade.price
-            elif trade.flag == SELL:
-                sold -= trade.volume
-                sell_value -= trade.volume * trade.price
-            elif trade.flag == DIVIDEND:
-                dividend += trade.price
-            elif trade.flag == "4015":
-                bonus_value += trade.volume * trade.price
-        both = min(bought, sold)
-        matched = {BUY: both, SELL: both}
-        profits, taken = dict.fromkeys(self.pools, 0.0), dict.fromkeys(POOLS, 0)
+    def book(self, trades: list[tuple]) -> tuple:
+        """Book the trades (fields of Trade) of one day, in order of time and seq; the day's FLOWS and the lots OPEN at its end."""
+        today, bought, sold = trades[0][0], 0, 0
+        dividend = intraday = buy_value = sell_value = bonus_value = ordinary = 0.0
+        grants = []
         for trade in trades:
-            if trade.flag not in matched:
+            _, _, _, flag, price, volume = trade
+            if flag == BUY:
+                bought += volume
+                buy_value += volume * price
+            elif flag == SELL:
+                sold -= volume
+                sell_value -= volume * price
+            elif flag == DIVIDEND:
+                dividend += price
+            else:
+                grants.append(trade)
+                if flag == BONUS:
+                    bonus_value += volume * price
+        both = buys = sells = min(bought, sold)
+        profits, taken = NO_PROFITS, NOTHING_TAKEN
+        if self.special and sold > both:
+            profits, taken = [*profits], [*taken]
+        for _, _, seq, flag, price, volume in trades if bought or sold else ():
+            if flag == BUY:
+                if buys:
+                    now = min(buys, volume)
+                    buys -= now
+                    intraday -= now * price
+                    volume -= now
+            elif flag == SELL:
+                if sells:
+                    now = min(sells, -volume)
+                    sells -= now
+                    intraday += now * price
+                    volume += now
+                if volume and self.special:
+                    for i, pool in enumerate(POOLS):
+                        if self.pools[pool]:
+                            left, profit = self._close(pool, today, price, volume)
+                            taken[i] += left - volume
+                            profits[i] += profit
+                            volume = left
+            else:
                 continue
-            sign = -1 if trade.flag == BUY else 1
-            now = min(matched[trade.flag], abs(trade.volume))
-            matched[trade.flag] -= now
-            intraday += sign * now * trade.price
-            volume = trade.volume + sign * now
-            if volume < 0:
-                for pool in POOLS:
-                    if self.pools[pool]:
-                        left, profit = self._close(pool, trade, volume)
-                        taken[pool] += left - volume
-                        profits[pool] += profit
-                        volume = left
-            if volume:
-                volume, profit = self._close(ORDINARY, trade, volume)
-                profits[ORDINARY] += profit
             if volume:
-                self._open(Lot(ORDINARY, day, trade.seq, trade.price, volume))
+                volume, profit = self._close(ORDINARY, today, price, volume)
+                ordinary += profit
+                if volume:
+                    self._open((ORDINARY, today, seq, price, volume))
         granted = {}
-        for trade in trades:
-            if trade.flag in PRICED:
-                pool, priced = PRICED[trade.flag]
-                lot = Lot(pool, day, trade.seq, trade.price if priced else 0.0, trade.volume)
-                self._open(lot)
-                granted.setdefault(pool, []).append(lot)
-        return (dividend, intraday, buy_value + sell_value + bonus_value + dividend, buy_value, sell_value, *profits.values(),
-                both, bought - both, sold - both, *taken.values(), *self.state(granted))
-
-    def state(self, granted: dict[str, list[Lot]] | None = None) -> tuple:
+        for _, _, seq, flag, price, volume in grants:
+            pool, priced = PRICED[flag]
+            lot = (pool, today, seq, price if priced else 0.0, volume)
+            self._open(lot)
+            self.special = True
+            granted.setdefault(pool, []).append(lot)
+        return (dividend, intraday, buy_value + sell_value + bonus_value + dividend, buy_value, sell_value, *profits, ordinary,
+                both, bought - both, sold - both, *taken, *self.state(granted))
+
+    def state(self, granted: dict[str, list[tuple]] | None = None) -> tuple:
         """The OPEN lots; those ``granted`` on the same day are not among the earlier ones of their pool."""
-        for pool, lots in self.pools.items():
-            if len(lots) <= FEW:
-                self.sums[pool] = _totals(lots)
+        for pool in self.changed:
+            if len(self.pools[pool]) <= FEW:
+                self.sums[pool] = _totals(self.pools[pool])
+        self.changed.clear()
+        if not self.special:
+            return self.sums[ORDINARY] + NO_SPECIAL_LOTS
+        self.special = any(self.pools[pool] for pool in POOLS)
         state = self.sums[ORDINARY]
         for pool in POOLS:
             units, cost, _ = self.sums[pool]
@@ -179,24 +201,31 @@ def by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[
         yield key, (row for row, _ in groupby(own))
 
 
-def _booked(opened: int | None, every_day: bool) -> Callable:
+def _booked(opened: int | None, lots_of: str) -> Callable:
     lot = pa.struct([("pool", pa.string()), ("day", pa.int32()), ("seq", pa.int64()), ("cost", pa.float64()), ("volume", pa.int64())])
-    fields = [("account", "long"), ("code", "string"), ("day", "int"), *FLOWS, *OPEN, ("lots", pa.list_(lot))]
+    fields = [("account", "long"), ("code", "string"), ("day", "int"), *FLOWS, *OPEN, ("following", "int"), ("lots", pa.list_(lot))]
+    every_day, last_only = lots_of == "every day", lots_of == "last day only"
 
     def days(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Each key's days; its last one always has lots."""
         for key, own in by_key(batches):
-            book, row = LotBook([]), None
-            for (saved, day), group in groupby(own, key=lambda r: (r[8] is not None, r[2] if r[8] is None else opened)):
-                if row:
-                    yield (*row, lots)
-                if saved:
-                    book = LotBook((pool, bought, seq, price, volume) for _, _, bought, _, seq, _, price, volume, pool in group)
-                    state = NO_FLOWS + book.state()
-                else:
-                    state = book.book([Trade(*r[2:8]) for r in group])
-                row, lots = (*key, day, *state), book.lots() if every_day else []
-            yield (*row, book.lots())
+            book, row, own = LotBook([]), None, iter(own)
+            first = next(own)
+            if first[8] is not None:
+                saved = [first]
+                first = None
+                for trade in own:
+                    if trade[8] is None:
+                        first = trade
+                        break
+                    saved.append(trade)
+                book = LotBook((pool, bought, seq, price, volume) for _, _, bought, _, seq, _, price, volume, pool in saved)
+                row, lots = (*key, opened, *NO_FLOWS, *book.state()), book.lots() if every_day else []
+            for day, trades in groupby(chain([first], own) if first else (), key=itemgetter(2)):
+                if row and not last_only:
+                    yield (*row, day, lots)
+                row, lots = (*key, day, *book.book([trade[2:8] for trade in trades])), book.lots() if every_day else []
+            yield (*row, None, book.lots())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -210,20 +239,23 @@ def _booked(opened: int | None, every_day: bool) -> Callable:
     return run
 
 
-def booked_days(trades: DataFrame, lots: DataFrame | None = None, opened: int | None = None, every_day: bool = False) -> DataFrame:
-    """account, code, date, DAY_STATE and lots for each day with trades.
+def booked_days(trades: DataFrame, lots: DataFrame | None = None, opened: int | None = None, lots_of: str = "last day") -> DataFrame:
+    """account, code, date, DAY_STATE, following (the next day with trades) and lots for each day with trades.
 
     ``trades`` break no rule; copies of one count once.  ``lots`` (LOT_COLUMNS of the ledger) are open at the end of the day ``opened`` (days since 1970),
-    which then has a row too.  The lots behind a row are given for the last row of each account and security, or for every day.
+    which then has a row too.  The lots behind a row are given for the "last day" of each account and security or for "every day"; with
+    "last day only" the other days have no row.
     """
+    nothing = F.lit(None).cast("string")
     rows = trades.select("account", "code", F.unix_date("date").alias("day"), F.unix_micros(F.col("time").cast("timestamp")).alias("time"), "seq", "flag", "price", "volume",
-                         F.lit(None).cast("string").alias("pool"))
+                         nothing.alias("pool"))
     if lots is not None:
-        rows = rows.unionByName(lots.select("account", "code", F.unix_date("date").alias("day"), F.lit(0).cast("long").alias("time"), "seq", F.lit(None).cast("string").alias("flag"),
+        rows = rows.unionByName(lots.select("account", "code", F.unix_date("date").alias("day"), F.lit(0).cast("long").alias("time"), "seq", nothing.alias("flag"),
                                             F.col("cost").alias("price"), "volume", F.col("lot_type").alias("pool")))
-    booked = (rows.repartition("account", "code").sortWithinPartitions("account", "code", F.col("pool").isNull(), "day", "time", "seq")
-              .mapInArrow(_booked(opened, every_day), f"account long, code string, day int, {DAY_STATE}, lots {LOTS}"))
-    return booked.withColumn("date", F.date_from_unix_date("day")).drop("day")
+    parts = max(trades.sparkSession.sparkContext.defaultParallelism, rows.count() // SORTED)
+    booked = (rows.repartition(parts, "account", "code").sortWithinPartitions("account", "code", F.col("pool").isNull(), "day", "time", "seq")
+              .mapInArrow(_booked(opened, lots_of), f"account long, code string, day int, {DAY_STATE}, following int, lots {LOTS}"))
+    return booked.withColumns({"date": F.date_from_unix_date("day"), "following": F.date_from_unix_date("following")}).drop("day")
 
 
 def as_lots(x: str = "lots") -> Column:
