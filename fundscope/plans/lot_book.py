@@ -266,7 +266,7 @@ def as_lots(x: str = "lots") -> Column:
 
 def lots_after(trades: DataFrame) -> DataFrame:
     """The lots that all given trades leave open, to be saved."""
-    last = booked_days(trades).where(F.size("lots") > 0)
+    last = booked_days(trades, lots_of="last day only").where(F.size("lots") > 0)
     return last.select("account", "code", as_lots()).select(LOT_COLUMNS)
 
 
