@@ -90,5 +90,5 @@ def trade_ledger_resume(spark: SparkSession, root: str, stop_date: str = "2021-0
     trades = sound_trades(t.trades())
     if saved_lots is None:
         saved_lots = materialize(lots_after(trades.where(F.col("date") <= F.lit(stop))))
-    booked = materialize(booked_days(trades.where(F.col("date") > F.lit(stop)), saved_lots, _days_from(stop)).drop("lots"))
+    booked = booked_days(trades.where(F.col("date") > F.lit(stop)), saved_lots, _days_from(stop)).drop("lots")
     return ledger_daily(t, BookedLedger(t, booked)).where(F.col("date") > F.lit(stop))
