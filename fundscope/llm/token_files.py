@@ -12,6 +12,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,18 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundscope.llm.known_words import KnownWords, marks_apart, portions
 from fundscope.session import checkpoint_dir
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Ids of a shard, at least one document.
 SHARD_IDS = 1 << 20
 #: Times that pairs are counted and replaced, and pairs replaced each time.
 ROUNDS, PAIRS = 4, 4_000
-#: Words whose ids a task remembers.
-REMEMBERED = 500_000
+#: Words beyond ASCII that are encoded as one text.
+TOGETHER = 256
 END = 2
 SCHEMA = ("partition int, shard int, doc_ids array<long>, lengths array<long>, vocabulary int, sequence binary, "
           "rules binary, rule_lengths binary")
@@ -97,16 +102,23 @@ def _stored(raw: bytes) -> np.ndarray:
 
 
 @cache
-def _tokenizer(name: str) -> tuple:
-    """The tokenizer, the number of characters behind each id, and the ids of words seen so far."""
+def _tokenizer(name: str) -> tuple[Tokenizer, KnownWords]:
+    """The tokenizer and the ids of words seen so far."""
     from tokenizers import Tokenizer
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     vocabulary, word_end = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None) or ""
-    widths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+    widths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)  # characters behind each id
     for token, number in vocabulary.items():
         widths[number] = len(token.removesuffix(word_end))
-    return tokenizer, widths, {}
+
+    def encode(words: list[bytes]) -> list[bytes]:
+        """ASCII words need no look at how they are normalised, and a word that can't be told apart costs only those beside it."""
+        words.sort(key=bytes.isascii)
+        plain = sum(map(bytes.isascii, words))
+        bounds = [*range(0, len(words) - plain, TOGETHER), *range(len(words) - plain, len(words), 16 * TOGETHER), len(words)]
+        return [ids for begin, end in zip(bounds, bounds[1:], strict=False) for ids in encode_words(tokenizer, widths, words[begin:end])]
+    return tokenizer, KnownWords(encode, marks_apart(tokenizer))
 
 
 def encode_words(tokenizer, widths: np.ndarray, words: list[bytes]) -> list[bytes]:
@@ -129,15 +141,14 @@ def encode_words(tokenizer, widths: np.ndarray, words: list[bytes]) -> list[byte
 
 
 def _encode(name: str, text: str, by_word: bool) -> bytes:
-    tokenizer, widths, known = _tokenizer(name)
+    return _encode_all(name, [text], by_word)[0]
+
+
+def _encode_all(name: str, texts: list[str], by_word: bool) -> list[bytes]:
+    tokenizer, words = _tokenizer(name)
     if not by_word:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-    words = text.encode("utf-8", "surrogatepass").split()
-    if len(known) > REMEMBERED:
-        known.clear()
-    if new := list(set(words).difference(known)):
-        known.update(zip(new, encode_words(tokenizer, widths, new), strict=True))
-    return b"".join(map(known.__getitem__, words))
+        return [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    return words.ids([text.encode("utf-8", "surrogatepass").split() for text in texts])
 
 
 def _shards(name: str, by_word: bool) -> Callable:
@@ -154,9 +165,9 @@ def _shards(name: str, by_word: bool) -> Callable:
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row.values(), kinds, strict=True)], names=list(row))
 
         end = np.array([END], "<u4").tobytes()
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                held.append((doc_id, _encode(name, text.as_py() or "", by_word) + end))
+        for doc_ids, texts in portions(batches):
+            for doc_id, encoded in zip(doc_ids, _encode_all(name, texts, by_word), strict=True):
+                held.append((doc_id, encoded + end))
                 size += len(held[-1][1]) // 4
                 if size >= SHARD_IDS:
                     yield shard()
