@@ -14,14 +14,14 @@ from functools import cache
 import numpy as np
 from pyspark import SparkFiles
 
+from fundscope.llm.known_words import KnownWords, marks_apart
+
 #: White space and what follows it up to the next white space.
 PIECE = re.compile(rb"[ \t-\r]*[^ \t-\r]+")
 #: White space other than a single space or line feed between words.
 IRREGULAR = b"  ", b" \n", b"\n ", b"\n\n", b"\t", b"\v", b"\f", b"\r"
 #: Other white space at the start, or before the kind that pieces are cut at: the tokenizer looks at both together.
 MIXED_SPACE = re.compile(r"^[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \t-\r]")
-#: Pieces whose ids a task remembers before it forgets those that have not come again since as many others were new.
-REMEMBERED = 500_000
 
 
 def pieces_of(text: str) -> list[bytes]:
@@ -53,13 +53,11 @@ def byte_level_encoder(name: str) -> Callable[[list[str]], list[bytes]]:
     for token, number in vocabulary.items():
         widths[number] = len(token)  # one character stands for one byte
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    known: dict[bytes, bytes] = {}
-    older: dict[bytes, bytes] = {}
 
     def whole(text: str) -> bytes:
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
-    def learn(pieces: list[bytes]) -> None:
+    def learn(pieces: list[bytes]) -> list[bytes]:
         """Encode new pieces as one text and tell them apart by the bytes behind their ids."""
         real = [piece[1:] if piece[0] == 32 else piece if piece[0] == 10 else b" " + piece for piece in pieces]
         inner = [piece if piece[0] in b" \t\n\v\f\r" else b"\n" + piece for piece in real]  # a line feed keeps it apart from the piece before
@@ -67,23 +65,13 @@ def byte_level_encoder(name: str) -> Callable[[list[str]], list[bytes]]:
         ends = 4 * np.searchsorted(np.cumsum(widths[ids]), np.cumsum(list(map(len, inner)))) + 4
         begins = np.append(0, ends[:-1]) + 4 * (np.array(list(map(len, inner))) - list(map(len, real)))
         raw = ids.tobytes()
-        known.update(zip(pieces, [raw[a:b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)], strict=True))
+        return [raw[a:b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+
+    words = KnownWords(learn, marks_apart(tokenizer), lead=b" ")
 
     def encode(texts: list[str]) -> list[bytes]:
-        nonlocal known, older
-        if len(known) > REMEMBERED:
-            known, older = {}, known
         cut = [None if any(token in text for token in special) or not text.isascii() and MIXED_SPACE.search(text) else pieces_of(text) for text in texts]
-        if new := set().union(*filter(None, cut)).difference(known):
-            known.update([(piece, older[piece]) for piece in new if piece in older])
-            new = new.difference(older)  # looks up each of the new, where an update in place would go through all of the older
-            # a full stop or comma after a letter is a word of its own
-            stems = {piece[:-1] if piece[-1] in b".," and piece[-2:-1].isalpha() else piece for piece in new} | {b" .", b" ,"}
-            if fresh := list(stems.difference(known)):
-                learn(fresh)
-            known.update([(piece, known[piece[:-1]] + known[b" " + piece[-1:]]) for piece in new.difference(stems)])
-        return [whole(text) if pieces is None
-                else b"".join(map(known.__getitem__, pieces)) + (whole(text[len(text.rstrip(" \t\n\v\f\r")):]) if text[-1:].isspace() else b"")
-                for text, pieces in zip(texts, cut, strict=True)]
+        return [whole(text) if pieces is None else ids + (whole(text[len(text.rstrip(" \t\n\v\f\r")):]) if text[-1:].isspace() else b"")
+                for text, pieces, ids in zip(texts, cut, words.ids([pieces or [] for pieces in cut]), strict=True)]
 
     return encode

@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.llm.byte_level import byte_level_encoder
+from fundscope.llm.known_words import portions
 
 #: Ids that are packed together, at least one document.
 BLOCK_IDS = 1 << 24
-#: Characters encoded at a time.
-ENCODED_CHARS = 1 << 20
 #: Steps towards the least squares.
 STEPS = 60
 #: Sequences in one batch of results.
@@ -143,7 +142,7 @@ def _sequences(name: str, end: int, window: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, closing = byte_level_encoder(name), np.array([end], "<u4").tobytes()
         number, held, size = TaskContext.get().partitionId() << 32, [], 0
-        for doc_ids, texts in _portions(batches):
+        for doc_ids, texts in portions(batches):
             held += [(doc_id, ids + closing) for doc_id, ids in zip(doc_ids, encode(texts), strict=True)]
             size += sum(len(ids) // 4 for _, ids in held[-len(texts):])
             if size >= BLOCK_IDS:
@@ -156,21 +155,6 @@ def _sequences(name: str, end: int, window: int) -> Callable:
     return run
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
-    """Ids and texts of as many documents as are encoded at a time."""
-    doc_ids, texts, size = [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-            doc_ids.append(doc_id.as_py())
-            texts.append(text.as_py() or "")
-            size += len(texts[-1])
-            if size >= ENCODED_CHARS:
-                yield doc_ids, texts
-                doc_ids, texts, size = [], [], 0
-    if texts:
-        yield doc_ids, texts
-
-
 def pack_sequences(docs: DataFrame, tokenizer: str, window: int = 2048, end: int = 1) -> DataFrame:
     """Training sequences of at most ``window`` ids: sequence_id, ids (little-endian unsigned 32-bit) and the pieces of documents in them, in order.
 
