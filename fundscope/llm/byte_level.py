@@ -22,6 +22,13 @@ PIECE = re.compile(rb"[ \t-\r]*[^ \t-\r]+")
 IRREGULAR = b"  ", b" \n", b"\n ", b"\n\n", b"\t", b"\v", b"\f", b"\r"
 #: Other white space at the start, or before the kind that pieces are cut at: the tokenizer looks at both together.
 MIXED_SPACE = re.compile(r"^[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \t-\r]")
+#: All white space that is not ASCII.
+OTHER_SPACE = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def mixes_space(text: str) -> bool:
+    """Whether MIXED_SPACE is found; most texts have no such space, which is quicker to tell."""
+    return not text.isascii() and any(space in text for space in OTHER_SPACE) and bool(MIXED_SPACE.search(text))
 
 
 def pieces_of(text: str) -> list[bytes]:
@@ -70,7 +77,7 @@ def byte_level_encoder(name: str) -> Callable[[list[str]], list[bytes]]:
     words = KnownWords(learn, marks_apart(tokenizer), lead=b" ")
 
     def encode(texts: list[str]) -> list[bytes]:
-        cut = [None if any(token in text for token in special) or not text.isascii() and MIXED_SPACE.search(text) else pieces_of(text) for text in texts]
+        cut = [None if any(token in text for token in special) or mixes_space(text) else pieces_of(text) for text in texts]
         return [whole(text) if pieces is None else ids + (whole(text[len(text.rstrip(" \t\n\v\f\r")):]) if text[-1:].isspace() else b"")
                 for text, pieces, ids in zip(texts, cut, words.ids([pieces or [] for pieces in cut]), strict=True)]
 
